@@ -125,3 +125,121 @@ def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         exact_sum(MEASURE_COLUMN).alias("total_sales"),
         F.count_if(F.col("country_name").isNull()).cast("bigint").alias("unmatched_country_lines"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_MONEY = "CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE)"
+
+UNION_BY_NAME_SQL = """
+SELECT order_id, order_date, customer_name, country, region, product, quantity, price, total_amount, channel,
+       CAST(NULL AS DOUBLE) AS item_total, CAST(NULL AS DOUBLE) AS discount_pct, CAST(NULL AS VARCHAR) AS coupon_code
+FROM apac_order_feed
+UNION ALL
+SELECT order_id, order_date, customer_name, country, region, product, CAST(quantity AS VARCHAR), price,
+       total_amount, channel, item_total, discount_pct, NULL
+FROM eu_order_feed
+UNION ALL
+SELECT order_id, order_date, customer_name, country, region, product, CAST(quantity AS VARCHAR), price,
+       total_amount, NULL, item_total, NULL, coupon_code
+FROM us_order_feed
+"""
+
+LOOKUP_JOIN_KEYS_SQL = """
+SELECT e.*, c.country_name, c.country_code, c.region AS region_country_lookup
+FROM eu_order_feed e LEFT JOIN country_codes c ON e.country IS NOT DISTINCT FROM c.country_code
+"""
+
+LOOKUP_JOIN_SHARED_SQL = """
+SELECT e.*, p.category, p.price AS price_product_lookup
+FROM eu_order_feed e LEFT JOIN product_catalog p ON e.product IS NOT DISTINCT FROM p.product
+"""
+
+ENRICH_GUARDED_SQL = """
+SELECT e.*, c.country_name, c.country_code, c.region AS region_country_lookup,
+       p.category, p.price AS price_product_lookup
+FROM eu_order_feed e
+LEFT JOIN country_codes c ON e.country IS NOT DISTINCT FROM c.country_code
+LEFT JOIN product_catalog p ON e.product IS NOT DISTINCT FROM p.product
+"""
+
+_FACT_KEYS_SQL = """
+SELECT country, product FROM apac_order_feed
+UNION ALL SELECT country, product FROM eu_order_feed
+UNION ALL SELECT country, product FROM us_order_feed
+"""
+
+UNMATCHED_LOOKUP_KEYS_SQL = f"""
+WITH facts AS ({_FACT_KEYS_SQL})
+SELECT 'country' AS lookup, country AS key_value, CAST(count(*) AS BIGINT) AS fact_rows
+FROM facts f WHERE NOT EXISTS (SELECT 1 FROM country_codes c WHERE c.country_code IS NOT DISTINCT FROM f.country)
+GROUP BY country
+UNION ALL
+SELECT 'product', product, CAST(count(*) AS BIGINT)
+FROM facts f WHERE NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product IS NOT DISTINCT FROM f.product)
+GROUP BY product
+"""
+
+LOOKUP_FANOUT_KEYS_SQL = f"""
+WITH facts AS ({_FACT_KEYS_SQL}),
+rep_c AS (SELECT country_code AS k, count(*) AS n FROM country_codes GROUP BY 1 HAVING count(*) > 1),
+rep_p AS (SELECT product AS k, count(*) AS n FROM product_catalog GROUP BY 1 HAVING count(*) > 1)
+SELECT 'country' AS lookup, r.k AS key_value, CAST(r.n AS BIGINT) AS lookup_rows,
+       CAST((SELECT count(*) FROM facts f WHERE f.country IS NOT DISTINCT FROM r.k) AS BIGINT) AS fact_rows,
+       CAST((SELECT count(*) FROM facts f WHERE f.country IS NOT DISTINCT FROM r.k) * (r.n - 1) AS BIGINT)
+           AS extra_rows
+FROM rep_c r
+UNION ALL
+SELECT 'product', r.k, CAST(r.n AS BIGINT),
+       CAST((SELECT count(*) FROM facts f WHERE f.product IS NOT DISTINCT FROM r.k) AS BIGINT),
+       CAST((SELECT count(*) FROM facts f WHERE f.product IS NOT DISTINCT FROM r.k) * (r.n - 1) AS BIGINT)
+FROM rep_p r
+"""
+
+ENRICHMENT_COVERAGE_SQL = """
+WITH facts AS (
+  SELECT 'apac_order_feed' AS table_name, country, product FROM apac_order_feed
+  UNION ALL SELECT 'eu_order_feed', country, product FROM eu_order_feed
+  UNION ALL SELECT 'us_order_feed', country, product FROM us_order_feed),
+cc AS (SELECT country_code AS k, count(*) AS n FROM country_codes GROUP BY 1),
+pc AS (SELECT product AS k, count(*) AS n FROM product_catalog GROUP BY 1)
+SELECT table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(cc.n) AS BIGINT) AS country_matched,
+       CAST(count(pc.n) AS BIGINT) AS product_matched,
+       CAST(sum(coalesce(cc.n, 1) * coalesce(pc.n, 1)) AS BIGINT) AS rows_enriched
+FROM facts f
+LEFT JOIN cc ON f.country IS NOT DISTINCT FROM cc.k
+LEFT JOIN pc ON f.product IS NOT DISTINCT FROM pc.k
+GROUP BY table_name
+"""
+
+DAILY_TOTALS_BY_CATEGORY_SQL = f"""
+SELECT p.category, CAST(e.order_date AS DATE) AS ds, {_MONEY} AS y
+FROM eu_order_feed e LEFT JOIN product_catalog p ON e.product IS NOT DISTINCT FROM p.product
+WHERE e.order_date IS NOT NULL AND e.total_amount IS NOT NULL AND NOT isnan(e.total_amount)
+GROUP BY 1, 2
+"""
+
+DAILY_TOTALS_BY_COUNTRY_SQL = f"""
+WITH u AS (
+  SELECT country, order_date, total_amount FROM apac_order_feed
+  UNION ALL SELECT country, order_date, total_amount FROM eu_order_feed
+  UNION ALL SELECT country, order_date, total_amount FROM us_order_feed)
+SELECT u.country, c.country_name, CAST(u.order_date AS DATE) AS ds, {_MONEY} AS y
+FROM u LEFT JOIN country_codes c ON u.country IS NOT DISTINCT FROM c.country_code
+WHERE u.order_date IS NOT NULL AND u.total_amount IS NOT NULL AND NOT isnan(u.total_amount)
+GROUP BY 1, 2, 3
+"""
+
+CATEGORY_SALES_SUMMARY_SQL = f"""
+WITH u AS (
+  SELECT country, product, total_amount FROM apac_order_feed
+  UNION ALL SELECT country, product, total_amount FROM eu_order_feed
+  UNION ALL SELECT country, product, total_amount FROM us_order_feed),
+e AS (
+  SELECT u.*, c.country_name, p.category FROM u
+  LEFT JOIN country_codes c ON u.country IS NOT DISTINCT FROM c.country_code
+  LEFT JOIN product_catalog p ON u.product IS NOT DISTINCT FROM p.product)
+SELECT category, CAST(count(*) AS BIGINT) AS lines, {_MONEY} AS total_sales,
+       CAST(count(*) FILTER (WHERE country_name IS NULL) AS BIGINT) AS unmatched_country_lines
+FROM e GROUP BY category
+"""

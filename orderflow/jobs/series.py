@@ -100,3 +100,54 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training = forecast_feature_matrix(spark, data_dir)
     scoring = feat.calendar_features(_horizon(spark, data_dir))
     return feat.align_features(scoring, training)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_VALID = "order_date IS NOT NULL AND total_amount IS NOT NULL AND NOT isnan(total_amount)"
+_MONEY = "CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE)"
+
+TO_DAY_SQL = """
+SELECT DISTINCT order_date, CAST(order_date AS DATE) AS ds FROM (
+  SELECT order_date FROM apac_order_feed UNION ALL SELECT order_date FROM eu_order_feed
+  UNION ALL SELECT order_date FROM us_order_feed) WHERE order_date IS NOT NULL
+"""
+
+DAILY_TOTALS_SQL = f"SELECT CAST(order_date AS DATE) AS ds, {_MONEY} AS y FROM eu_order_feed WHERE {_VALID} GROUP BY 1"
+
+ORDER_BY_DATE_SQL = DAILY_TOTALS_SQL + " ORDER BY ds"
+
+DAILY_FEATURE_MAX_SQL = f"""
+SELECT CAST(order_date AS DATE) AS ds, {_MONEY} AS y,
+       max(channel COLLATE "binary") AS channel, max(discount_pct) FILTER (WHERE NOT isnan(discount_pct)) AS discount_pct
+FROM eu_order_feed WHERE {_VALID} GROUP BY 1
+"""
+
+LAST_OBSERVED_DATE_SQL = f"SELECT country, max(CAST(order_date AS DATE)) AS last_ds FROM eu_order_feed WHERE {_VALID} GROUP BY 1"
+
+FUTURE_DATES_SQL = f"""
+SELECT country, CAST(last_ds + INTERVAL (s) DAY AS DATE) AS ds
+FROM ({LAST_OBSERVED_DATE_SQL}) CROSS JOIN range(1, 31) t(s)
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT ds, y, CAST(isodow(ds) - 1 AS INTEGER) AS dayofweek, CAST(month(ds) AS INTEGER) AS month,
+       CAST(year(ds) AS INTEGER) AS year, CAST(weekofyear(ds) AS INTEGER) AS weekofyear,
+       CAST(dayofyear(ds) AS INTEGER) AS dayofyear, CAST(quarter(ds) AS INTEGER) AS quarter
+FROM ({DAILY_TOTALS_SQL})
+"""
+
+SERIES_COVERAGE_SQL = f"""
+SELECT country, min(ds) AS first_ds, max(ds) AS last_ds, CAST(count(*) AS BIGINT) AS observed_days,
+       CAST(datediff('day', min(ds), max(ds)) + 1 - count(*) AS BIGINT) AS missing_days
+FROM (SELECT DISTINCT country, CAST(order_date AS DATE) AS ds FROM eu_order_feed WHERE {_VALID})
+GROUP BY country
+"""
+
+HOLIDAY_INDICATORS_SQL = f"""
+WITH d AS (SELECT country, CAST(order_date AS DATE) AS ds, {_MONEY} AS y FROM eu_order_feed WHERE {_VALID} GROUP BY 1, 2),
+h AS (SELECT country_code, holiday_date, string_agg(holiday_name, '; ' ORDER BY holiday_name COLLATE "binary") AS names
+      FROM (SELECT DISTINCT country_code, holiday_date, holiday_name FROM holiday_calendar) GROUP BY 1, 2)
+SELECT d.country, d.ds, d.y, CAST(CASE WHEN h.names IS NULL THEN 0 ELSE 1 END AS INTEGER) AS is_holiday,
+       h.names AS holiday_names
+FROM d LEFT JOIN h ON d.country = h.country_code AND d.ds = h.holiday_date
+"""
