@@ -243,3 +243,11 @@ SELECT category, CAST(count(*) AS BIGINT) AS lines, {_MONEY} AS total_sales,
        CAST(count(*) FILTER (WHERE country_name IS NULL) AS BIGINT) AS unmatched_country_lines
 FROM e GROUP BY category
 """
+
+RAW_TO_WAREHOUSE_SQL = f"""
+SELECT u.*, c.country_name, c.country_code, c.region AS region_country_lookup,
+       p.category, p.price AS price_product_lookup
+FROM ({UNION_BY_NAME_SQL}) u
+LEFT JOIN country_codes c ON u.country IS NOT DISTINCT FROM c.country_code
+LEFT JOIN product_catalog p ON u.product IS NOT DISTINCT FROM p.product
+"""
