@@ -110,3 +110,19 @@ def forecast_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE of each model on the last 30 observed days, trained on the rest."""
     daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN)
     return holdout_error(daily, HORIZON)
+
+
+# Reference SQL (DuckDB dialect) stating what category_daily_sales returns.
+CATEGORY_DAILY_SALES_SQL = """
+WITH u AS (
+  SELECT country, product, order_date, total_amount FROM apac_order_feed
+  UNION ALL SELECT country, product, order_date, total_amount FROM eu_order_feed
+  UNION ALL SELECT country, product, order_date, total_amount FROM us_order_feed),
+e AS (
+  SELECT u.*, p.category FROM u
+  LEFT JOIN country_codes c ON u.country IS NOT DISTINCT FROM c.country_code
+  LEFT JOIN product_catalog p ON u.product IS NOT DISTINCT FROM p.product)
+SELECT category, CAST(order_date AS DATE) AS ds, CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS y
+FROM e WHERE order_date IS NOT NULL AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+GROUP BY 1, 2
+"""
