@@ -52,17 +52,19 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return summary.withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
 
 
-def approx_duplicate_count(df: DataFrame, relative_sd: float = 0.004) -> DataFrame:
-    """Estimated repeats from a HyperLogLog++ sketch of whole rows.
-
-    ``rows`` is exact; ``distinct_rows_estimate`` has a relative standard
-    error of ``relative_sd``.  The sketch needs no shuffle of the rows, only
-    one small register array per task.
+def approx_duplicate_count(df: DataFrame, lg_config_k: int = 17) -> DataFrame:
+    """Estimated repeats from an HLL sketch of whole-row hashes.
+
+    ``rows`` is exact.  ``distinct_rows_estimate`` comes from a DataSketches
+    HLL sketch with 2^``lg_config_k`` buckets (relative standard error
+    1.04 / sqrt(2^k), 0.29% at k = 17).  Each task builds one compact sketch
+    and only the sketches are merged, so no row is shuffled.  Rows are hashed
+    with their null pattern, since the row hash skips null values.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
+    hashed = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     summary = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct(row, relative_sd).cast("bigint").alias("distinct_rows_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)).cast("bigint").alias("distinct_rows_estimate"),
     )
     return summary.withColumn(
         "distinct_rows_estimate", F.least(F.col("distinct_rows_estimate"), F.col("rows"))

@@ -64,7 +64,7 @@ def test_approx_duplicates_within_one_percent(spark):
     base = spark.range(20000).selectExpr("id % 15000 as k", "cast(id % 15000 as string) as t")
     row = quality.approx_duplicate_count(base).first()
     assert row["rows"] == 20000
-    assert math.isclose(row["duplicate_rows_estimate"], 5000, abs_tol=200)
+    assert math.isclose(row["duplicate_rows_estimate"], 5000, abs_tol=200)  # 1% of rows
 
 
 def test_overwrite_keeps_old_table_on_empty_input(spark, df):
