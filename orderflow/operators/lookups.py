@@ -10,11 +10,14 @@ all order lines) across several tasks.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Lookups up to this many rows are broadcast; above it they are shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -121,6 +124,8 @@ def enrich_guarded(
             result.data, lookup, spec.fact_key, spec.lookup_key, spec.suffix, broadcast_max_rows
         )
         result.applied.append(spec.name)
+    for message in result.warnings:
+        log.warning(message)
     return result
 
 

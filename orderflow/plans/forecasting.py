@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from orderflow.operators.additive import AdditiveSettings, additive_forecast
 from orderflow.operators.trees import model_kind, tree_forecast
 from orderflow.sinks.tables import ensure_layer, publish_view, qualified, write_overwrite
 
+log = logging.getLogger(__name__)
+
 FORECAST_COLUMNS = ["forecast_date", "forecasted_sales", "forecast_lower_bound", "forecast_upper_bound"]
 
 # Default output names: tables in the analytics layer, views in the bi layer.
@@ -95,8 +98,18 @@ class PublishReport:
     messages: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass
+class Published:
+    """One published forecast: its table (re-read) and any warnings."""
+
+    table: str
+    view: str
+    data: DataFrame
+    warnings: list[str] = field(default_factory=list)
+
+
 def publish_forecast(spark: SparkSession, result: DataFrame, table: str, view: str,
-                     description: str, labels: dict[str, str]) -> None:
+                     description: str, labels: dict[str, str]) -> DataFrame:
     """Overwrite a forecast table and replace its described, labelled view."""
     for name in (table, view):
         if "." in name:
@@ -105,6 +118,55 @@ def publish_forecast(spark: SparkSession, result: DataFrame, table: str, view: s
     if not written.written:
         raise ValueError(f"Forecast for {table} is empty; nothing published.")
     publish_view(spark, view, table, FORECAST_COLUMNS, "forecast_date", description, labels)
+    return spark.table(qualified(table))
+
+
+def publish_additive_forecast(
+    spark: SparkSession,
+    daily: DataFrame,
+    periods: int = 30,
+    holiday_calendar: DataFrame | None = None,
+    holiday_country: str | None = None,
+    analytics_layer: str = "analytics",
+    bi_layer: str = "bi",
+) -> Published:
+    """Fit the additive model to a daily series and publish table and view.
+
+    With ``holiday_country`` each holiday of that country adds an effect; a
+    country without holidays is fitted without them, with a warning.  The
+    view's description names the holiday country.
+    """
+    warnings: list[str] = []
+    holidays: dict[str, list] = {}
+    if holiday_country is not None and holiday_calendar is not None:
+        holidays, warnings = country_holidays(holiday_calendar, holiday_country)
+        for message in warnings:
+            log.warning(message)
+    result = additive_forecast(daily, settings=AdditiveSettings(periods=periods), holidays=holidays)
+    description = "Sales forecast generated by the additive trend and seasonality model"
+    if holiday_country:
+        description += f" with public holidays of {holiday_country}"
+    table, view = f"{analytics_layer}.{ADDITIVE_TABLE}", f"{bi_layer}.{ADDITIVE_VIEW}"
+    data = publish_forecast(spark, result, table, view, description, {"data_source": "prophet_forecast"})
+    return Published(table, view, data, warnings)
+
+
+def publish_tree_forecast(
+    spark: SparkSession,
+    daily: DataFrame,
+    model_type: str = "RandomForest",
+    periods: int = 30,
+    analytics_layer: str = "analytics",
+    bi_layer: str = "bi",
+) -> Published:
+    """Fit a tree ensemble (RandomForest or XGBoost, any case) and publish it."""
+    kind = model_kind(model_type)
+    result = _tree_daily_forecast(daily, kind, periods)
+    label = "regression_randomforest" if kind == "RandomForest" else "regression_xgboost"
+    table, view = f"{analytics_layer}.{REGRESSION_TABLE}", f"{bi_layer}.{REGRESSION_VIEW}"
+    data = publish_forecast(spark, result, table, view, f"Sales forecast generated by {kind} model",
+                            {"model_type": label})
+    return Published(table, view, data)
 
 
 def forecast_publish(
@@ -121,42 +183,37 @@ def forecast_publish(
 ) -> PublishReport:
     """Publish an additive and a tree forecast, each as a table and a view.
 
-    The daily series is built once and kept; if one model fails the other is
-    still published and the failure is reported.
+    The daily series is built once and kept.  A model that fails (including
+    for want of any valid history) writes nothing and is reported; the other
+    is still published.
     """
-    kind = model_kind(model_type)
+    model_kind(model_type)
     ensure_layer(spark, analytics_layer)
     ensure_layer(spark, bi_layer)
     report = PublishReport()
-    daily = series.daily_totals(facts, date_column, sales_column).persist()
     try:
-        try:
-            holidays, warnings = ({}, [])
-            if holiday_country and holiday_calendar is not None:
-                holidays, warnings = country_holidays(holiday_calendar, holiday_country)
-            result = additive_forecast(daily, settings=AdditiveSettings(periods=periods), holidays=holidays)
-            description = "Sales forecast generated by the additive trend and seasonality model"
-            if holiday_country:
-                description += f" with public holidays of {holiday_country}"
-            publish_forecast(spark, result, f"{analytics_layer}.{ADDITIVE_TABLE}", f"{bi_layer}.{ADDITIVE_VIEW}",
-                             description, {"data_source": "prophet_forecast"})
-            report.results["additive"] = spark.table(qualified(f"{analytics_layer}.{ADDITIVE_TABLE}"))
-            report.status["additive"] = "success"
-            report.messages["additive"] = " ".join(warnings) or "Published."
-        except Exception as exc:  # a failed model is reported, the other still runs
-            report.status["additive"] = "error"
-            report.messages["additive"] = f"{type(exc).__name__}: {exc}"
-        try:
-            result = _tree_daily_forecast(daily, kind, periods)
-            label = "regression_randomforest" if kind == "RandomForest" else "regression_xgboost"
-            publish_forecast(spark, result, f"{analytics_layer}.{REGRESSION_TABLE}", f"{bi_layer}.{REGRESSION_VIEW}",
-                             f"Sales forecast generated by {kind} model", {"model_type": label})
-            report.results["regression"] = spark.table(qualified(f"{analytics_layer}.{REGRESSION_TABLE}"))
-            report.status["regression"] = "success"
-            report.messages["regression"] = "Published."
-        except Exception as exc:
-            report.status["regression"] = "error"
-            report.messages["regression"] = f"{type(exc).__name__}: {exc}"
+        daily = series.daily_totals(facts, date_column, sales_column).persist()
+    except series.EmptyHistoryError as exc:
+        for model in ("additive", "regression"):
+            report.status[model] = "error"
+            report.messages[model] = str(exc)
+        return report
+    steps = {
+        "additive": lambda: publish_additive_forecast(
+            spark, daily, periods, holiday_calendar, holiday_country, analytics_layer, bi_layer),
+        "regression": lambda: publish_tree_forecast(spark, daily, model_type, periods, analytics_layer, bi_layer),
+    }
+    try:
+        for model, step in steps.items():
+            try:
+                published = step()
+                report.results[model] = published.data
+                report.status[model] = "success"
+                report.messages[model] = " ".join(published.warnings) or f"Published {published.table}."
+            except Exception as exc:  # a failed model is reported, the other still runs
+                report.status[model] = "error"
+                report.messages[model] = f"{type(exc).__name__}: {exc}"
+                log.warning("Forecast model %s failed: %s", model, exc)
     finally:
         daily.unpersist()
     return report

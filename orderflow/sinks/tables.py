@@ -12,6 +12,7 @@ second pass over the data is needed.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from orderflow.sources.tables import quote
 
+log = logging.getLogger(__name__)
+
 WRITE_MODES = ("overwrite", "append", "if_empty")
 _MODE_ALIASES = {
     "overwrite": "overwrite",
@@ -86,6 +89,7 @@ def write_overwrite(df: DataFrame, table: str) -> WriteResult:
         raise WriteError(f"Writing {table} failed; the old table is kept.") from exc
     if rows == 0:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(stage)}")
+        log.warning("Input is empty; %s left unchanged.", table)
         return WriteResult(table, "overwrite", 0, False, f"Input is empty; {table} left unchanged.")
     spark.sql(f"DROP TABLE IF EXISTS {qualified(table)}")
     spark.sql(f"ALTER TABLE {qualified(stage)} RENAME TO {qualified(table)}")

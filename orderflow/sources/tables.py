@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+log = logging.getLogger(__name__)
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -58,6 +62,8 @@ def dataset_scan(spark: SparkSession, layer: str, skip_prefix: str = "temp_") ->
             scan.warnings.append(f"Skipped {layer}.{name}: no rows.")
             continue
         scan.tables[name] = df
+    for message in scan.warnings:
+        log.warning(message)
     if not scan.tables:
         raise NoUsableTablesError(f"Layer {layer!r} has no usable table.")
     return scan
