@@ -15,12 +15,17 @@ MONEY_TYPE = T.DecimalType(28, 8)
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, even one holding dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """True where the column is null, or NaN for floating columns."""
-    column = df[name] if _needs_qualified(name) else F.col(name)
+    column_ = column(name)
     if isinstance(df.schema[name].dataType, _FLOATING):
-        return column.isNull() | F.isnan(column)
-    return column.isNull()
+        return column_.isNull() | F.isnan(column_)
+    return column_.isNull()
 
 
 def row_has_missing(df: DataFrame, subset: list[str] | None = None) -> Column:
@@ -33,10 +38,6 @@ def row_has_missing(df: DataFrame, subset: list[str] | None = None) -> Column:
 
 def exact_sum(column: Column | str) -> Column:
     """Sum of a money column, exact over any partitioning, returned as double."""
-    column = F.col(column) if isinstance(column, str) else column
+    value = F.col(column) if isinstance(column, str) else column
     # NaN has no decimal value; like null it adds nothing.
-    return F.sum(column.try_cast(MONEY_TYPE)).cast("double")
-
-
-def _needs_qualified(name: str) -> bool:
-    return "." in name or "`" in name
+    return F.sum(value.try_cast(MONEY_TYPE)).cast("double")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import is_missing, row_has_missing
+from orderflow.functions.columns import column, is_missing, row_has_missing
 
 NULLS_MESSAGE = "Data contains null values."
 DUPLICATES_MESSAGE = "Data contains duplicate rows."
@@ -37,14 +37,14 @@ def null_profile(df: DataFrame) -> DataFrame:
 def _row_groups(df: DataFrame) -> DataFrame:
     """Distinct whole rows with their multiplicity ``n`` and a missing-value flag."""
     flagged = df.withColumn("__missing", row_has_missing(df))
-    return flagged.groupBy(*df.columns).agg(
+    return flagged.groupBy(*[column(c) for c in df.columns]).agg(
         F.count(F.lit(1)).alias("__n"), F.max("__missing").alias("__missing")
     )
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """rows, distinct_rows and duplicate_rows = rows - distinct_rows."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    groups = df.groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     summary = groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -61,7 +61,7 @@ def approx_duplicate_count(df: DataFrame, lg_config_k: int = 17) -> DataFrame:
     and only the sketches are merged, so no row is shuffled.  Rows are hashed
     with their null pattern, since the row hash skips null values.
     """
-    hashed = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    hashed = F.xxhash64(*[column(c) for c in df.columns], *[column(c).isNull() for c in df.columns])
     summary = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)).cast("bigint").alias("distinct_rows_estimate"),
