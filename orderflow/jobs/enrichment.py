@@ -89,6 +89,15 @@ def lookup_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_miss_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched fact keys that would match a lookup key once trimmed and case-folded."""
+    facts = _all_fact_keys(spark, data_dir)
+    return lookups.near_miss_keys(facts, table(spark, data_dir, COUNTRY_LOOKUP), "country", "country_code",
+                                  "country").union(
+        lookups.near_miss_keys(facts, table(spark, data_dir, PRODUCT_LOOKUP), "product", "product", "product")
+    )
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: rows, rows matched by each lookup, rows after both joins."""
     parts = [
@@ -251,3 +260,22 @@ FROM ({UNION_BY_NAME_SQL}) u
 LEFT JOIN country_codes c ON u.country IS NOT DISTINCT FROM c.country_code
 LEFT JOIN product_catalog p ON u.product IS NOT DISTINCT FROM p.product
 """
+
+NEAR_MISS_LOOKUP_KEYS_SQL = f"""
+WITH facts AS ({_FACT_KEYS_SQL}),
+miss_c AS (
+  SELECT country AS key_value, count(*) AS fact_rows FROM facts f
+  WHERE NOT EXISTS (SELECT 1 FROM country_codes c WHERE c.country_code IS NOT DISTINCT FROM f.country)
+  GROUP BY country),
+miss_p AS (
+  SELECT product AS key_value, count(*) AS fact_rows FROM facts f
+  WHERE NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product IS NOT DISTINCT FROM f.product)
+  GROUP BY product)
+SELECT 'country' AS lookup, m.key_value, k.country_code AS lookup_key, CAST(m.fact_rows AS BIGINT) AS fact_rows
+FROM miss_c m JOIN (SELECT DISTINCT country_code FROM country_codes WHERE country_code IS NOT NULL) k
+  ON lower(trim(m.key_value)) = lower(trim(k.country_code))
+UNION ALL
+SELECT 'product', m.key_value, k.product, CAST(m.fact_rows AS BIGINT)
+FROM miss_p m JOIN (SELECT DISTINCT product FROM product_catalog WHERE product IS NOT NULL) k
+  ON lower(trim(m.key_value)) = lower(trim(k.product))
+"""

@@ -195,3 +195,24 @@ def match_coverage(
         F.sum(F.when(pm > 0, F.col("__n")).otherwise(0)).cast("bigint").alias("product_matched"),
         F.sum(F.col("__n") * F.greatest(cm, F.lit(1)) * F.greatest(pm, F.lit(1))).cast("bigint").alias("rows_enriched"),
     )
+
+
+def normalised_key(column: F.Column) -> F.Column:
+    """A key with outer white space removed and case folded."""
+    return F.lower(F.trim(column))
+
+
+def near_miss_keys(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, name: str) -> DataFrame:
+    """Fact keys with no exact lookup match that would match once trimmed and
+    case-folded: lookup, key_value, lookup_key (the key it would meet) and
+    fact_rows.  Such keys silently lose their lookup columns in the exact
+    join; this report shows what a cleaning rule would recover.
+    """
+    fact_counts = _key_counts(facts, fact_key, "fact_rows")
+    keys = lookup.select(F.col(lookup_key).cast("string").alias("lookup_key")).distinct()
+    missing = fact_counts.join(keys, fact_counts["key_value"].eqNullSafe(keys["lookup_key"]), "left_anti")
+    normal = bounded_broadcast(keys.filter(F.col("lookup_key").isNotNull()).select(
+        "lookup_key", normalised_key(F.col("lookup_key")).alias("__norm")
+    ))
+    near = missing.join(normal, normalised_key(missing["key_value"]) == normal["__norm"])
+    return near.select(F.lit(name).alias("lookup"), "key_value", "lookup_key", F.col("fact_rows").cast("bigint"))

@@ -84,3 +84,11 @@ def test_key_reports(spark):
     assert unmatched == {("XX", 1), (None, 1)}
     fan = lookups.fanout_keys(facts, lookup, "country", "country_code", "country").collect()
     assert [(r["key_value"], r["lookup_rows"], r["fact_rows"], r["extra_rows"]) for r in fan] == [("DE", 2, 2, 2)]
+
+
+def test_near_miss_keys_trim_and_fold_case(spark):
+    facts = spark.createDataFrame([(" OQ",), ("oq",), ("OQ",), ("ZZ",), (None,)], "country string")
+    lookup = spark.createDataFrame([("OQ",), (None,)], "country_code string")
+    near = {(r["key_value"], r["lookup_key"], r["fact_rows"]) for r in
+            lookups.near_miss_keys(facts, lookup, "country", "country_code", "country").collect()}
+    assert near == {(" OQ", "OQ", 1), ("oq", "OQ", 1)}
