@@ -87,3 +87,14 @@ def ensure_local_dir(path: str) -> str:
     if is_local_path(path):
         os.makedirs(_strip_scheme(path), exist_ok=True)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created in this run.
+
+    Only for folders made by :func:`scratch_path` in the same run; never for
+    paths that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
