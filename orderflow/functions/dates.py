@@ -12,11 +12,14 @@ CALENDAR_FIELDS = ("dayofweek", "month", "year", "weekofyear", "dayofyear", "qua
 def to_day(column: Column | str) -> Column:
     """Calendar day of date text, a date or a timestamp.
 
-    Text must name a valid day; with ANSI mode on, anything else fails the job
-    instead of turning into null.  Timestamps without a zone keep their day.
+    Text must name a valid day: anything else fails the job instead of
+    turning into null, whatever the session's ANSI setting.  Timestamps
+    without a zone keep their day.
     """
     column = F.col(column) if isinstance(column, str) else column
-    return F.to_date(column)
+    day = F.try_to_date(column)
+    bad = F.raise_error(F.concat(F.lit("Not a calendar day: "), column.cast("string")))
+    return F.when(column.isNotNull() & day.isNull(), bad.cast("date")).otherwise(day)
 
 
 def calendar_columns(ds: Column | str) -> dict[str, Column]:
