@@ -17,7 +17,7 @@ from orderflow.operators.additive import additive_forecast as fit_additive
 from orderflow.operators.lookups import lookup_join
 from orderflow.operators.quality import valid_history
 from orderflow.operators.trees import tree_forecast
-from orderflow.plans.forecasting import country_holidays, holdout_error
+from orderflow.plans.forecasting import country_holidays, holdout_error, holdout_error_by_series
 
 HOLIDAY_COUNTRY = "VD"
 
@@ -112,6 +112,13 @@ def forecast_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_error(daily, HORIZON)
 
 
+def forecast_accuracy_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: holdout MAE of the additive and pooled forest forecasts,
+    beside the error of the training mean, to choose a model per series."""
+    daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN, keys=["country"])
+    return holdout_error_by_series(daily, ["country"], HORIZON)
+
+
 # Reference SQL (DuckDB dialect) stating what category_daily_sales returns.
 CATEGORY_DAILY_SALES_SQL = """
 WITH u AS (

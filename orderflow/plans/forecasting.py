@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import CALENDAR_FIELDS
@@ -242,3 +242,56 @@ def forecast_vs_actuals(actuals: DataFrame, forecast: DataFrame, keys: list[str]
     joined = a.join(f, [*keys, "ds"], "full")
     return joined.select(*keys, "ds", "actual_sales", "forecasted_sales", "forecast_lower_bound",
                          "forecast_upper_bound").orderBy(*keys, "ds")
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
+    cond = None
+    for c in columns:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def holdout_error_by_series(daily: DataFrame, keys: list[str], holdout_days: int = 30, seed: int = 42) -> DataFrame:
+    """Per series and model: MAE on the series' last ``holdout_days`` days.
+
+    Each series' last observed days are held out (a window per series).  The
+    additive model is fitted per series on the earlier days; the random
+    forest is one pooled model over all series with the key as a feature.
+    ``baseline_mae`` is the error of predicting the series' training mean.
+    A series with no day before its held-out days gives no rows, and one with
+    fewer than two such days gets no additive row.
+    """
+    latest = Window.partitionBy(*keys).orderBy(F.col("ds").desc())
+    ranked = daily.withColumn("__rank", F.row_number().over(latest))
+    train = ranked.filter(F.col("__rank") > holdout_days).drop("__rank")
+    test = ranked.filter(F.col("__rank") <= holdout_days).drop("__rank")
+    gaps = train.groupBy(*keys).agg(F.max("ds").alias("__last")).join(
+        test.groupBy(*keys).agg(F.max("ds").alias("__end")), keys
+    )
+    span = gaps.agg(F.max(F.datediff("__end", "__last"))).first()[0] or 1
+    additive = additive_forecast(train, keys, AdditiveSettings(periods=int(span), seed=seed), skip_short=True).select(
+        *keys, F.lit("additive").alias("model"), F.col("forecast_date").alias("ds"),
+        F.col("forecasted_sales").alias("yhat"),
+    )
+    forest = tree_forecast(
+        feat.calendar_features(train), feat.calendar_features(test.select(*keys, "ds")), list(CALENDAR_FIELDS),
+        "RandomForest", keys, seed=seed,
+    ).select(*keys, F.lit("random_forest").alias("model"), F.col("forecast_date").alias("ds"),
+             F.col("forecasted_sales").alias("yhat"))
+    predictions = additive.unionByName(forest)
+    scored = test.join(predictions, _null_safe_on(test, predictions, keys + ["ds"])).select(
+        *[test[k] for k in keys], "model", "y", "yhat"
+    )
+    errors = scored.groupBy(*keys, "model").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+        F.avg("y").alias("mean_actual"),
+    )
+    means = train.groupBy(*keys).agg(F.avg("y").alias("__mean"))
+    base = test.join(means, _null_safe_on(test, means, keys)).select(
+        *[test[k] for k in keys], F.abs(F.col("y") - F.col("__mean")).alias("__err")
+    ).groupBy(*keys).agg(F.avg("__err").alias("baseline_mae"))
+    return errors.join(base, _null_safe_on(errors, base, keys)).select(
+        *[errors[k] for k in keys], "model", "days", "mae", "mean_actual", "baseline_mae"
+    )
