@@ -8,7 +8,6 @@ runs and tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,16 +78,6 @@ def _strip_scheme(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> str:
-    if is_local_path(path):
-        os.makedirs(_strip_scheme(path), exist_ok=True)
-    return path
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created in this run.
 
