@@ -53,7 +53,11 @@ def _per_feed(spark: SparkSession, data_dir: str, build) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate verdict per feed: nulls first, then whole-row repeats."""
-    return _per_feed(spark, data_dir, quality.quality_verdict)
+    verdicts = []
+    for name, df in feeds(spark, data_dir).items():
+        gate = quality.quality_gate(df)
+        verdicts.append((name, gate.status, gate.message))
+    return spark.createDataFrame(verdicts, "table_name string, status string, message string")
 
 
 def clean_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

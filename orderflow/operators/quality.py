@@ -127,11 +127,18 @@ def quality_verdict(df: DataFrame) -> DataFrame:
 
 
 def quality_gate(df: DataFrame) -> GateResult:
-    """Reject a table holding nulls or whole-row repeats; pass it on otherwise."""
-    verdict = quality_verdict(df).first()
-    if verdict["status"] == "success":
-        return GateResult("success", None, df)
-    return GateResult(verdict["status"], verdict["message"], None)
+    """Reject a table holding nulls or whole-row repeats; pass it on otherwise.
+
+    Nulls are probed first with a scan that stops at the first hit, so a
+    table with nulls is rejected without the whole-row shuffle that the
+    repeat check needs.
+    """
+    if not df.filter(row_has_missing(df)).isEmpty():
+        return GateResult("error", NULLS_MESSAGE, None)
+    repeats = df.groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    if not repeats.filter(F.col("__n") > 1).isEmpty():
+        return GateResult("error", DUPLICATES_MESSAGE, None)
+    return GateResult("success", None, df)
 
 
 def valid_history(df: DataFrame, date_column: str = "order_date", measure_column: str = "total_amount") -> DataFrame:
