@@ -98,3 +98,13 @@ def test_if_empty_and_unknown_mode(spark, df):
         sinks.write_table(df, "t_sink.once", "if_empty")
     with pytest.raises(ValueError):
         sinks.write_table(df, "t_sink.once", "upsert")
+
+
+def test_append_rejects_a_type_the_target_cannot_hold(spark, df):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_sink")
+    spark.sql("DROP TABLE IF EXISTS t_sink.typed")
+    sinks.write_append(df, "t_sink.typed")
+    text_ids = spark.createDataFrame([("not a number", "a", 1.0)], "id string, s string, v double")
+    with pytest.raises(sinks.WriteError):
+        sinks.write_append(text_ids, "t_sink.typed")
+    assert spark.table("t_sink.typed").count() == len(ROWS)
