@@ -262,6 +262,8 @@ def holdout_error_by_series(daily: DataFrame, keys: list[str], holdout_days: int
     A series with no day before its held-out days gives no rows, and one with
     fewer than two such days gets no additive row.
     """
+    if not keys:
+        raise ValueError("holdout_error_by_series needs series keys; use holdout_error for one series.")
     latest = Window.partitionBy(*keys).orderBy(F.col("ds").desc())
     ranked = daily.withColumn("__rank", F.row_number().over(latest))
     train = ranked.filter(F.col("__rank") > holdout_days).drop("__rank")
