@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or stage files need a folder every executor can reach.
 On a cluster that folder is the one named by ``spark.checkpoint.dir``; it is
-read from the session and only created here when the session has none (local
-runs and tests).
+read from the session and only created here when the session has none and runs
+on this machine alone.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a local session gets; a cluster keeps its own.
 LOCAL_CONF = {
@@ -37,45 +37,41 @@ def local_session(cores: int | str = "*", app_name: str = "orderflow", **conf: s
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder of the session, as the full URI Spark knows it by.
 
-    When the session has none, a fresh local folder is made and set as the
-    checkpoint directory; that only happens in local runs, where executors
-    share the driver's disk.
+    Every executor must reach it, so a cluster has to name it in
+    ``spark.checkpoint.dir``. Only a local master, whose executors share one
+    disk, gets a fresh temporary folder when none is set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return _strip_scheme(current)
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return _strip_scheme(configured)
-    folder = tempfile.mkdtemp(prefix="orderflow-")
-    sc.setCheckpointDir(folder)
-    return _strip_scheme(sc.getCheckpointDir() or folder)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or _local_folder(sc.master))
+    return sc.getCheckpointDir()
+
+
+def _local_folder(master: str) -> str:
+    if not (master == "local" or master.startswith("local[")):
+        raise RuntimeError(
+            f"spark.checkpoint.dir is not set, and master {master!r} runs executors that may not "
+            "share this machine's disk. Set it to a folder that all executors can reach."
+        )
+    return tempfile.mkdtemp(prefix="orderflow-")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
-    base = shared_folder(spark).rstrip("/")
-    parent = base.rsplit("/", 1)[0] if _looks_like_spark_checkpoint(base) else base
-    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _looks_like_spark_checkpoint(path: str) -> bool:
-    # setCheckpointDir appends a random sub-folder; stage beside it instead.
-    last = path.rstrip("/").rsplit("/", 1)[-1]
-    return len(last) == 36 and last.count("-") == 4
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result once to the shared folder and continue from the files.
 
-
-def _strip_scheme(path: str) -> str:
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    return path
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
