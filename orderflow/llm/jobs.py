@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.llm import jaccard, token_files
+from orderflow.llm import (
+    decontamination,
+    jaccard,
+    language_id,
+    license_scan,
+    line_cleaning,
+    mixing,
+    quality_rules,
+    repeated_text,
+    token_counts,
+    token_files,
+)
 from orderflow.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -21,6 +32,47 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document should be seen for its domains' tokens to meet their targets."""
+    labelled = mixing.labelled_domains(_table(spark, data_dir, "labels"))
+    return mixing.document_rates(_table(spark, data_dir, "documents"), labelled, mixing.TARGETS)
+
+
+def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts before and after private data is taken out of each document."""
+    return token_counts.counts_after_redaction(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices that each document contains."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document gives away."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language."""
+    return language_id.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score."""
+    return quality_rules.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document repeats from earlier ones."""
+    return repeated_text.removal_report(_table(spark, data_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line and repetition measures of each document, and whether cleaning keeps it."""
+    return line_cleaning.line_report(_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and the group of similar documents it belongs to."""
     return jaccard.similar_documents(_table(spark, data_dir, "documents"))
