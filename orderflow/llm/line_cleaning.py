@@ -74,6 +74,9 @@ def _measured(documents: DataFrame) -> tuple[DataFrame, str]:
         (F.size(f"{p}l") - F.size(f"{p}g")).cast("bigint").alias("n_bad_lines"),
         F.array_join(f"{p}g", "\n").alias("clean_text"),
         F.length(text).alias("n_chars"),
+        # Not deterministic, so that no filter on a measure is pushed below the steps
+        # above: it would repeat each step's expressions inside the next one's.
+        F.spark_partition_id().alias("computed_in"),
     )
     return df.select(*(F.col(f"`{x.replace('`', '``')}`") for x in documents.columns), measures.alias(p)), p
 
