@@ -147,7 +147,7 @@ def _search(shared):
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All (document, benchmark item) pairs where the document holds the item.
 
-    Case, punctuation and white space are ignored. Null or empty texts match nothing.
+    The case of A-Z, punctuation and white space are ignored. Null or empty texts match nothing.
     Repeated rows are reported each. Only doc_id and text, and item_id and text, are used.
     """
     spark = documents.sparkSession

@@ -124,7 +124,8 @@ def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = spark.sparkContext.broadcast(counts_of(ends, "node") > 0)
     sets = texts.select("text").mapInArrow(_whole_rows(n, wanted), "node bigint, shingles array<bigint>")
-    sets = stored(sets.join(ends, "node", "left_semi").groupBy("node").agg(F.any_value("shingles").alias("s")), "sets")
+    # Not stored: both joins below reuse this one shuffle of the sets.
+    sets = sets.join(ends, "node", "left_semi").groupBy("node").agg(F.any_value("shingles").alias("s"))
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     overlap = F.size(F.array_intersect("sa", "sb"))
     return stored(both.filter(_can_reach(percent, overlap, F.size("sa"), F.size("sb"))).select("a", "b"), "links")
