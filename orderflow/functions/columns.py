@@ -36,8 +36,18 @@ def row_has_missing(df: DataFrame, subset: list[str] | None = None) -> Column:
     return reduce(lambda a, b: a | b, [is_missing(df, n) for n in names])
 
 
+def exact_money(column: Column | str) -> Column:
+    """A money value as a decimal; one that has none (1e20, infinity) fails the job.
+
+    NaN is a missing value here and becomes null.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    exact = value.try_cast(MONEY_TYPE)
+    too_large = F.raise_error(F.concat(F.lit("Cannot be summed exactly: "), value.cast("string"))).cast(MONEY_TYPE)
+    present = value.isNotNull() & ~F.isnan(value.cast("double"))
+    return F.when(present & exact.isNull(), too_large).otherwise(exact)
+
+
 def exact_sum(column: Column | str) -> Column:
     """Sum of a money column, exact over any partitioning, returned as double."""
-    value = F.col(column) if isinstance(column, str) else column
-    # NaN has no decimal value; like null it adds nothing.
-    return F.sum(value.try_cast(MONEY_TYPE)).cast("double")
+    return F.sum(exact_money(column)).cast("double")

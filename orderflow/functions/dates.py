@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Calendar features used by the tree models, in the order they are added.
 CALENDAR_FIELDS = ("dayofweek", "month", "year", "weekofyear", "dayofyear", "quarter")
 
+# A whole day, and perhaps a time of that day.
+DAY_TEXT = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+
 
 def to_day(column: Column | str) -> Column:
     """Calendar day of date text, a date or a timestamp.
@@ -17,8 +20,9 @@ def to_day(column: Column | str) -> Column:
     without a zone keep their day.
     """
     column = F.col(column) if isinstance(column, str) else column
-    day = F.try_to_date(column)
-    bad = F.raise_error(F.concat(F.lit("Not a calendar day: "), column.cast("string")))
+    written = column.cast("string")
+    day = F.when(F.rlike(written, F.lit(DAY_TEXT)), F.try_to_date(column))
+    bad = F.raise_error(F.concat(F.lit("Not a calendar day: "), written))
     return F.when(column.isNotNull() & day.isNull(), bad.cast("date")).otherwise(day)
 
 

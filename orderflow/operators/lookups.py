@@ -76,7 +76,7 @@ def lookup_join(
     for name in lookup.columns:
         if name == lookup_key:
             if not shared_key:
-                out.append(right["__lookup_key"].alias(name))
+                out.append(right["__lookup_key"].alias(f"{name}{suffix}" if name in facts.columns else name))
         elif name in facts.columns:
             out.append(right[f"{name}{suffix}"])
         else:

@@ -2,11 +2,10 @@
 
 Overwrite never writes into the live table.  The new rows go to a
 ``temp_``-prefixed stage table first (which layer scans ignore); only after
-that write has committed, and only if it holds rows, is the old table dropped
-and the stage renamed into its place.  A failed or empty write therefore
-leaves the old table as it was.  The drop and rename are two catalog calls,
-so the swap itself is not atomic: for a moment between them the name is
-unbound.  Row counts come from an ``Observation`` on the write itself, so no
+that write has committed, and only if it holds rows, is the old table renamed
+aside, the stage renamed into its place, and the old table dropped.  A failure
+at any step leaves or restores the old table.  The swap is two catalog calls,
+so for a moment between them the name is unbound.  Row counts come from an ``Observation`` on the write itself, so no
 second pass over the data is needed.
 """
 
@@ -91,11 +90,44 @@ def write_overwrite(df: DataFrame, table: str) -> WriteResult:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(stage)}")
         log.warning("Input is empty; %s left unchanged.", table)
         return WriteResult(table, "overwrite", 0, False, f"Input is empty; {table} left unchanged.")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table)}")
-    spark.sql(f"ALTER TABLE {qualified(stage)} RENAME TO {qualified(table)}")
+    replace_table(spark, stage, table)
     return WriteResult(table, "overwrite", rows, True, f"Wrote {rows} rows to {table}.")
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {qualified(old)} RENAME TO {qualified(new)}")
+
+
+def replace_table(spark: SparkSession, stage: str, table: str) -> None:
+    """Put ``stage`` in the place of ``table``; if that fails, ``table`` is as before."""
+    db, name = _split(table)
+    old = f"{db}.temp_{name}_old_{uuid.uuid4().hex[:10]}" if db else f"temp_{name}_old_{uuid.uuid4().hex[:10]}"
+    existed = spark.catalog.tableExists(table)
+    try:
+        if existed:
+            _rename(spark, table, old)
+        _rename(spark, stage, table)
+    except Exception as exc:
+        if existed and not spark.catalog.tableExists(table):
+            _rename(spark, old, table)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(stage)}")
+        raise WriteError(f"Replacing {table} failed; the old table is kept.") from exc
+    if existed:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(old)}")
+
+
+_WIDENING = ["tinyint", "smallint", "int", "bigint"]
+
+
+def _fits(source: str, target: str) -> bool:
+    """Whether every value of one type keeps its value in the other."""
+    if source in (target, "void") or (source, target) in (("float", "double"), ("date", "timestamp"), ("int", "double")):
+        return True
+    if source in _WIDENING and target in _WIDENING:
+        return _WIDENING.index(source) <= _WIDENING.index(target)
+    return source in _WIDENING[:2] and target in ("float", "double")
+
+
 def write_append(df: DataFrame, table: str) -> WriteResult:
     """Append rows, creating the table with the input's schema if absent.
 
@@ -108,6 +140,10 @@ def write_append(df: DataFrame, table: str) -> WriteResult:
         extra = [c for c in df.columns if c not in target.columns]
         if extra:
             raise WriteError(f"Cannot append to {table}: it has no columns {extra}.")
+        holds, given = dict(target.dtypes), dict(df.dtypes)
+        unfit = [f"{c} ({given[c]} into {holds[c]})" for c in df.columns if not _fits(given[c], holds[c])]
+        if unfit:
+            raise WriteError(f"Cannot append to {table} without loss: {', '.join(unfit)}.")
         try:
             rows = _observed_write(df.select(*[F.col(c) for c in target.columns if c in df.columns]), table, "append")
         except Exception as exc:

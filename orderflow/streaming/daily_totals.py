@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.columns import MONEY_TYPE
+from orderflow.functions.columns import exact_money
 from orderflow.functions.dates import to_day
 
 
@@ -29,7 +29,7 @@ def daily_totals_stream(lines: DataFrame, date_column: str = "order_date", measu
         F.col(date_column).isNotNull() & F.col(measure_column).isNotNull() & ~F.isnan(F.col(measure_column))
     )
     return valid.groupBy(to_day(date_column).alias("ds")).agg(
-        F.sum(F.col(measure_column).try_cast(MONEY_TYPE)).alias("y_exact")
+        F.sum(exact_money(measure_column)).alias("y_exact")
     )
 
 

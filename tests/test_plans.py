@@ -24,11 +24,10 @@ def test_enrichment_broadcasts_both_lookups(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
-def test_csv_parsing_stays_in_the_jvm(spark):
+def test_csv_bodies_are_parsed_where_they_are_read(spark):
     objects = spark.createDataFrame([("a.csv", "x,y\n1,2\n")], "object_path string, body string")
     plan = _plan(csv.records(csv.split_objects(objects)))
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
-        assert python_node not in plan
+    assert "MapInArrow" in plan and "Exchange" not in plan
 
 
 def test_table_names_need_no_python(spark, small_dir):
