@@ -71,7 +71,7 @@ def fit_rules(sample: DataFrame) -> Column:
     """Fit on (text, label 0 or 1); returns the probability of label 1 as a column over ``stats``."""
     shared_folder(sample.sparkSession)
     data = text_statistics(sample.select("text", F.col("label").cast("double").alias("label"))).select("label", "stats")
-    data = stored(data.coalesce(2), "quality-sample")
+    data = stored(data.repartition(2), "quality-sample")  # bounded, so two tasks can hold it
     n, ones = data.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if ones in (0, n):  # nothing to tell apart
         return F.lit((ones + 1.0) / (n + 2.0))
