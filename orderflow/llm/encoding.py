@@ -1,22 +1,25 @@
 """Token ids of many texts, encoding each distinct word only once per worker.
 
-Byte-level BPE never merges across the border between a non-space character and a
-single space that is followed by another non-space character. So a text can be cut
-at those borders and each piece encoded on its own, with the same ids as the whole.
+Byte-level BPE never merges a non-space character with white space after it. So a text
+can be cut before its white space and each piece encoded on its own, with the same ids
+as the whole. Of a longer run of white space only the last character goes its own way;
+the rest is one piece, which matters from three characters on, or two at a text's end.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: A border where both sides encode on their own.
-BORDER = re.compile(r"(?<=\S)(?= \S)")
-_ADJACENT = re.compile(r"\s\s")
-_SPACE = re.compile(r"\s")
+BORDER = re.compile(r"(?<=\S)(?=[ \n])")
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+_PLAIN = re.compile(r"[ \n]\S+")
 MOST_WORDS = 1_200_000
 
 
@@ -33,11 +36,12 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
+        # A token such as an end mark, when written out, ends the text before it.
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # byte 32
+        # Tokens that begin with a space or a line break, as byte-level vocabularies spell these.
+        self.spaced[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -69,24 +73,23 @@ class WordEncoder:
         ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
         return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        # Pieces are kept without their leading space; a text's first piece, which
-        # has none, is marked by a trailing one, which no other piece has.
-        if _ADJACENT.search(text) or text[0].isspace() or text[-1].isspace():
-            pieces = BORDER.split(text)
-            return [pieces[0] + " ", *(p[1:] for p in pieces[1:])] if not text[-1].isspace() else [text + " "]
-        pieces = text.split(" ")
-        pieces[0] += " "
+    def _cut(self, text: str) -> list[str]:
+        # Most pieces begin with a space, which their key leaves out, or with a line break.
+        # The key of any other piece, such as a text's first, is the piece after a space.
+        if _LONG_GAP.search(text) or any(mark in text for mark in self.marks):
+            return [p[1:] if _PLAIN.fullmatch(p) and p[0] == " " else " " + p for p in BORDER.split(text)]
+        pieces = text.replace("\n", " \n").split(" ")
+        pieces[0] = " " + pieces[0]
         return pieces
 
     def _learn(self) -> None:
         if self.known == len(self.pieces):
             return
-        new = [p[:-1] if p[-1:] == " " else " " + p for p in list(self.pieces)[self.known :]]
-        plain = np.fromiter((p[0] == " " and not _SPACE.search(p, 1) for p in new), bool, len(new))
+        keys = islice(self.pieces, self.known, None)
+        new = [key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key for key in keys]
+        plain = np.fromiter((_PLAIN.fullmatch(p) is not None for p in new), bool, len(new))
         sizes = np.zeros(len(new), np.int64)
-        # Plain words are encoded in long runs, in which each starts with the only token that holds a space.
+        # Plain words are encoded in long runs, in which each starts with its only token that begins so.
         words = [p for p, yes in zip(new, plain) if yes]
         runs = self._ids(["".join(words[k : k + 500]) for k in range(0, len(words), 500)])
         run = np.concatenate(runs) if runs else np.zeros(0, np.uint32)
@@ -114,5 +117,9 @@ def _room(array: np.ndarray, size: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer definition (the text of its JSON file)."""
+    """The worker's encoder for a tokenizer definition (the text of its JSON file).
+
+    Spark gives a task one core, so the tokenizer gets no threads unless the environment says so.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(definition)

@@ -67,7 +67,7 @@ def edit_tree(encoder: WordEncoder, text: str, widths: list[int], tree: np.ndarr
     last, touched = None, False
     for k, leaf in enumerate(leaves):
         touched |= k in changed
-        if leaf and last is not None and touched and not BORDER.search(leaves[last][-1] + leaf[:2]):
+        if leaf and last is not None and touched and not BORDER.search(leaves[last][-1] + leaf[0]):
             leaves[last], leaves[k] = leaves[last] + leaf, ""
             changed |= {last, k}
         elif leaf:
@@ -127,22 +127,25 @@ def _versions(documents: DataFrame) -> DataFrame:
 
 
 def private_data_edits(documents: DataFrame) -> DataFrame:
-    """The edits that take private data out: (doc_id, version, edits), for documents that have any."""
+    """The edits that take private data out: (doc_id, version, text, edits), for documents that have any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("new", pa.string())]))
         for batch in batches:
             edits = [[dict(zip(("begin", "end", "new"), e)) for e in private_spans(t or "")] for t in batch["text"].to_pylist()]
             some = pa.array([bool(e) for e in edits])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(edits, kind)], ["doc_id", "version", "edits"]).filter(some)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], [*batch.schema.names, "edits"]).filter(some)
 
-    return _versions(documents).mapInArrow(run, "doc_id bigint, version bigint, edits array<struct<begin:int,end:int,new:string>>")
+    return _versions(documents).mapInArrow(run, "doc_id bigint, text string, version bigint, edits array<struct<begin:int,end:int,new:string>>")
 
 
-def recount(documents: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Update the trees of edited documents: (doc_id, version, tree, n_edits, n_encoded_chars)."""
+def recount(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Update the trees of edited documents: (doc_id, version, tree, n_edits, n_encoded_chars).
+
+    ``edits`` brings the text that it changes, so texts without edits are not read here.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = trees.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
@@ -156,8 +159,7 @@ def recount(documents: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_
                 kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["doc_id", "version", "tree", "n_edits", "n_encoded_chars"])
 
-    texts = _versions(documents).dropDuplicates(["doc_id", "version"])
-    both = _joined(_joined(edits.dropDuplicates(["doc_id", "version"]), texts, "inner"), trees.dropDuplicates(["doc_id", "version"]), "inner")
+    both = _joined(edits, trees.dropDuplicates(["doc_id", "version"]), "inner")
     return both.select("doc_id", "version", "text", "widths", "tree", "edits").mapInArrow(
         run, "doc_id bigint, version bigint, tree array<bigint>, n_edits int, n_encoded_chars bigint")
 
@@ -176,7 +178,7 @@ def counts_after_redaction(documents: DataFrame, tokenizer_file: str) -> DataFra
     read again. Null text counts as empty. Other columns are ignored.
     """
     trees = stored(count_trees(documents, tokenizer_file), "trees")
-    edited = recount(documents, trees, private_data_edits(documents), tokenizer_file)
+    edited = recount(trees, private_data_edits(documents), tokenizer_file).dropDuplicates(["doc_id", "version"])
     edited = edited.select("doc_id", "version", F.get("tree", F.lit(1)).alias("after"), "n_edits", "n_encoded_chars")
     before = trees.select("doc_id", "version", F.get("tree", F.lit(1)).alias("n_tokens"))
     return _joined(before, edited, "left").select(

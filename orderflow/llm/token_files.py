@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.encoding import word_encoder
 
-BLOCK = 4096
+BLOCK = 1024
 SHARD_IDS = 1 << 22
 TEXTS_AT_ONCE = 256
 SHARDS = (
@@ -47,16 +47,16 @@ class _Context:
     """Per block: the id that last followed each context, and its right guesses in a row in the lowest bits."""
 
     def __init__(self, order: int, blocks: int) -> None:
-        self.trust, self.bits = _TRUST[order], 9 + order
+        self.trust, self.bits = _TRUST[order], 7 + order
         self.table = np.zeros(blocks << self.bits, np.uint32)
         self.base = np.arange(blocks) << self.bits
 
     def look_up(self, context: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         slot = (context * np.uint32(2654435761)) >> np.uint32(32 - self.bits)
         self.at = self.base[:n] + slot
-        entry = self.table.take(self.at)
+        entry = self.table[self.at]
         self.guess, self.run = entry >> np.uint32(6), entry & np.uint32(63)
-        return self.guess, self.trust.take(self.run)
+        return self.guess, self.trust[self.run]
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
         self.table[self.at] = (ids << np.uint32(6)) + np.minimum(self.run + np.uint32(1), np.uint32(63)) * right
@@ -122,9 +122,9 @@ def encode_blocks(ids: np.ndarray, frequencies: _Frequencies) -> list[bytes]:
         unit = width[:n] >> _U(_MODE_BITS)
         at = low[:n] + unit * np.where(hit, part2 * ~hit2, both)
         unit = (unit * np.where(hit2, part2, np.where(hit, part1, _U(1 << _MODE_BITS) - both))) >> _U(_ID_BITS)
-        k = place.take(x)
-        at += unit * (frequencies.starts.take(k) * ~hit)
-        size = unit * np.where(hit, whole, frequencies.slots.take(k))
+        k = place[x]
+        at += unit * (frequencies.starts[k] * ~hit)
+        size = unit * np.where(hit, whole, frequencies.slots[k])
         full = np.flatnonzero(size < _LEAST)
         if len(full):
             out = at[full]
@@ -177,10 +177,10 @@ def decode_blocks(payloads: list[bytes], total: int, frequencies: _Frequencies)
         hit2, hit = mode < part2, mode < both
         value = code[:n] - unit * np.where(hit, part2 * ~hit2, both)
         unit = (unit * np.where(hit2, part2, np.where(hit, part1, _U(1 << _MODE_BITS) - both))) >> _U(_ID_BITS)
-        k = owner.take(np.minimum(value // unit, top_slot).view(np.int64))
-        x = np.where(hit2, guess2, np.where(hit, guess1, frequencies.ids.take(k)))
-        value -= unit * (frequencies.starts.take(k) * ~hit)
-        size = unit * np.where(hit, whole, frequencies.slots.take(k))
+        k = owner[np.minimum(value // unit, top_slot).view(np.int64)]
+        x = np.where(hit2, guess2, np.where(hit, guess1, frequencies.ids[k]))
+        value -= unit * (frequencies.starts[k] * ~hit)
+        size = unit * np.where(hit, whole, frequencies.slots[k])
         more = np.flatnonzero(size < _LEAST)
         if len(more):
             value[more] = value[more] << _U(24) | digits[more, read[more]]

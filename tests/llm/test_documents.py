@@ -209,3 +209,14 @@ def test_rates_meet_their_targets(spark, data_root, nothing):
     present, now = n @ p, (n * rate) @ p
     assert (rate >= 0).all() and np.abs(now / present - list(mixing.TARGETS.values())).max() < 0.1
     assert mixing.document_rates(nothing, mixing.labelled_domains(labels), mixing.TARGETS).count() == 0
+
+
+def test_texts_encode_as_they_do_whole():
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        encoder = token_counts.WordEncoder(file.read())
+    rng = random.Random(3)
+    parts = ["a", "the", " ", " ", "\n", "\t", ".", "'s", "1", "é", "\x1c", "\xa0", "\r\n", "<|endoftext|>", "\0"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    ids, sizes = encoder.encode(texts)
+    for text, own in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert own.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
