@@ -1,4 +1,4 @@
-"""Null tests that also catch floating NaN, and an order-independent money sum."""
+"""Null tests that also catch floating NaN, an order-independent money sum, and null-safe joins."""
 
 from __future__ import annotations
 
@@ -51,3 +51,11 @@ def exact_money(column: Column | str) -> Column:
 def exact_sum(column: Column | str) -> Column:
     """Sum of a money column, exact over any partitioning, returned as double."""
     return F.sum(exact_money(column)).cast("double")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null equals null.  Each key appears once, first."""
+    other = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys))
+    rest = [c for frame in (left, right) for c in frame.columns if c not in keys]
+    return left.join(other, same, how).select(*(F.coalesce(k, f"__right_{k}").alias(k) for k in keys), *rest)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import exact_sum
-from orderflow.functions.dates import CALENDAR_FIELDS, to_day
+from orderflow.functions.dates import to_day
 from orderflow.jobs.enrichment import enriched_facts
 from orderflow.jobs.inputs import DATE_COLUMN, EU_FEED, HOLIDAYS, HORIZON, MEASURE_COLUMN, PRODUCT_LOOKUP, table
 from orderflow.jobs.series import EXTRA_FEATURES
@@ -16,8 +16,7 @@ from orderflow.operators.additive import AdditiveSettings
 from orderflow.operators.additive import additive_forecast as fit_additive
 from orderflow.operators.lookups import lookup_join
 from orderflow.operators.quality import valid_history
-from orderflow.operators.trees import tree_forecast
-from orderflow.plans.forecasting import country_holidays, holdout_error, holdout_error_by_series
+from orderflow.plans.forecasting import country_holidays, daily_tree_forecast, holdout_error, holdout_error_by_series
 
 HOLIDAY_COUNTRY = "VD"
 
@@ -33,26 +32,16 @@ def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.groupBy("category", to_day(DATE_COLUMN).alias("ds")).agg(exact_sum(MEASURE_COLUMN).alias("y"))
 
 
-def calendar_tree_forecast(daily: DataFrame, model_type: str, periods: int = HORIZON,
-                           keys: list[str] | None = None) -> DataFrame:
-    """Tree forecast of daily series on calendar features (and series keys)."""
-    keys = list(keys or [])
-    training = feat.calendar_features(daily.select(*keys, "ds", "y"))
-    origins = daily.groupBy(*keys).agg(F.max("ds").alias("last_ds"))
-    scoring = feat.calendar_features(series.future_dates(origins, periods, keys))
-    return tree_forecast(training, scoring, list(CALENDAR_FIELDS), model_type, keys)
-
-
 def random_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 30 days of EU sales from a 100-tree random forest."""
     daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN)
-    return calendar_tree_forecast(daily, "RandomForest")
+    return daily_tree_forecast(daily, "RandomForest", HORIZON)
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 30 days of EU sales from 100 rounds of gradient-boosted trees."""
     daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN)
-    return calendar_tree_forecast(daily, "XGBoost")
+    return daily_tree_forecast(daily, "XGBoost", HORIZON)
 
 
 def feature_tree_forecast(df: DataFrame, extra: list[str], model_type: str = "RandomForest",
@@ -60,13 +49,7 @@ def feature_tree_forecast(df: DataFrame, extra: list[str], model_type: str = "Ra
     """Tree forecast that also uses extra source columns as daily features."""
     feat.check_features(df, extra)
     daily = series.daily_totals(df, DATE_COLUMN, MEASURE_COLUMN, features=extra)
-    training = feat.training_matrix(daily, extra)
-    if training.isEmpty():
-        raise ValueError("No complete training day: every day misses a feature.")
-    numeric = [f for f in extra if f not in feat.text_features(df, extra)]
-    origin = series.last_observed_date(df, DATE_COLUMN, MEASURE_COLUMN)
-    scoring = feat.future_matrix(training, series.future_dates(origin, periods), numeric)
-    return tree_forecast(training, scoring, feat.feature_columns(training), model_type)
+    return daily_tree_forecast(daily, model_type, periods, features=extra)
 
 
 def forecast_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +60,7 @@ def forecast_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_series_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pooled random forest over every country's daily EU sales."""
     daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN, keys=["country"])
-    return calendar_tree_forecast(daily, "RandomForest", keys=["country"])
+    return daily_tree_forecast(daily, "RandomForest", HORIZON, keys=["country"])
 
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

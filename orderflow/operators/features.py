@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.columns import null_safe_join
 from orderflow.functions.dates import CALENDAR_FIELDS, calendar_columns
 
 
@@ -113,12 +114,14 @@ def align_features(scoring: DataFrame, training: DataFrame, keys: list[str] | No
 
 
 def future_matrix(training: DataFrame, horizon: DataFrame, numeric_features: list[str],
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None, known: DataFrame | None = None) -> DataFrame:
     """Scoring rows for the horizon with the training feature columns.
 
     Calendar fields come from ds, one-hot maps are all zero (future categories
     are unknown) and numeric extra features carry forward the value of each
-    series' latest training day.
+    series' latest training day.  ``known`` (keys, ds and features by their
+    source names) gives values planned ahead, such as a discount; where it has
+    one, that value is used instead.
     """
     keys = list(keys or [])
     scoring = calendar_features(horizon)
@@ -127,11 +130,29 @@ def future_matrix(training: DataFrame, horizon: DataFrame, numeric_features: lis
         if keys:
             # One row per series: a join on the series keys.
             last = training.groupBy(*keys).agg(latest)
-            scoring = scoring.join(last, keys, "left")
+            scoring = null_safe_join(scoring, last, keys, "left")
             values = [F.col(f"__last.{c}").alias(c) for c in numeric_features]
         else:
             # A single series: the latest values are one scalar subquery.
             last = training.agg(latest).scalar()
             values = [last.getField(c).alias(c) for c in numeric_features]
         scoring = scoring.select("*", *values).drop("__last")
+    if known is not None:
+        scoring = _with_known(scoring, training, known, keys)
     return align_features(scoring, training, keys)
+
+
+def _with_known(scoring: DataFrame, training: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    names = [c for c in known.columns if c not in {*keys, "ds"}]
+    for name in names:
+        if name not in training.columns and onehot_name(name) not in training.columns:
+            raise FeatureError(f"Known future values for {name!r}, which is not a feature of the model.")
+    planned = known.select(*keys, F.col("ds").cast("date").alias("ds"), *(F.col(c).alias(f"__known_{c}") for c in names))
+    out = null_safe_join(scoring, planned, [*keys, "ds"], "left")
+    for name in names:
+        if name in training.columns:
+            out = out.withColumn(name, F.coalesce(f"__known_{name}", name) if name in scoring.columns else F.col(f"__known_{name}"))
+        else:
+            vocab = training.agg(F.first(F.map_keys(F.col(onehot_name(name)))).alias("k")).scalar()
+            out = one_hot(out.withColumn(name, F.col(f"__known_{name}")), name, vocab)
+    return out.drop(*(f"__known_{c}" for c in names))

@@ -2,10 +2,10 @@
 
 Lookups are joined with ``<=>`` so that a null fact key meets a null lookup
 key, keys compare as exact text, and a key listed twice in a lookup repeats
-its fact rows.  A lookup is broadcast only after its row count is checked
-against ``broadcast_max_rows``; a larger one is joined by a shuffle, where
-adaptive execution splits any hot fact key (one product can carry a tenth of
-all order lines) across several tasks.
+its fact rows.  Spark broadcasts a lookup whose size in bytes is below its
+threshold; a larger one is joined by a shuffle, where adaptive execution
+splits any hot fact key (one product can carry a tenth of all order lines)
+across several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Lookups up to this many rows are broadcast; above it they are shuffled.
+# Narrow derived tables, such as counts per key, are broadcast up to this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -52,7 +52,6 @@ def lookup_join(
     fact_key: str,
     lookup_key: str,
     suffix: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join ``facts`` to ``lookup`` on ``fact_key <=> lookup_key``.
 
@@ -70,7 +69,6 @@ def lookup_join(
         else:
             renamed.append(F.col(name))
     right = lookup.select(*renamed)
-    right = bounded_broadcast(right, broadcast_max_rows)
     joined = facts.join(right, facts[fact_key].eqNullSafe(right["__lookup_key"]), "left")
     out = [facts[c] for c in facts.columns]
     for name in lookup.columns:
@@ -94,11 +92,7 @@ def _resolve_lookup(spark: SparkSession, lookup: DataFrame | str | None) -> Data
     return spark.table(lookup)
 
 
-def enrich_guarded(
-    facts: DataFrame,
-    specs: list[LookupSpec],
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> Enriched:
+def enrich_guarded(facts: DataFrame, specs: list[LookupSpec]) -> Enriched:
     """Apply each lookup in turn, skipping (with a warning) unusable ones.
 
     A join is skipped when its lookup is absent, has no rows or lacks its key
@@ -120,9 +114,7 @@ def enrich_guarded(
         if lookup.isEmpty():
             result.warnings.append(f"Skipped {spec.name} join: lookup table is empty.")
             continue
-        result.data = lookup_join(
-            result.data, lookup, spec.fact_key, spec.lookup_key, spec.suffix, broadcast_max_rows
-        )
+        result.data = lookup_join(result.data, lookup, spec.fact_key, spec.lookup_key, spec.suffix)
         result.applied.append(spec.name)
     for message in result.warnings:
         log.warning(message)

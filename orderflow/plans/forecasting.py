@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.columns import null_safe_join
 from orderflow.functions.dates import CALENDAR_FIELDS
 from orderflow.operators import features as feat
 from orderflow.operators import series
@@ -129,24 +130,29 @@ def publish_additive_forecast(
     holiday_country: str | None = None,
     analytics_layer: str = "analytics",
     bi_layer: str = "bi",
+    names: tuple[str, str] = (ADDITIVE_TABLE, ADDITIVE_VIEW),
 ) -> Published:
     """Fit the additive model to a daily series and publish table and view.
 
     With ``holiday_country`` each holiday of that country adds an effect; a
     country without holidays is fitted without them, with a warning.  The
-    view's description names the holiday country.
+    view's description names the country whose holidays were used.  ``names``
+    are the table's and the view's.
     """
     warnings: list[str] = []
     holidays: dict[str, list] = {}
-    if holiday_country is not None and holiday_calendar is not None:
-        holidays, warnings = country_holidays(holiday_calendar, holiday_country)
+    if holiday_country is not None:
+        if holiday_calendar is None:
+            warnings = [f"No holiday calendar given for country {holiday_country!r}; fitted without holiday effects."]
+        else:
+            holidays, warnings = country_holidays(holiday_calendar, holiday_country)
         for message in warnings:
             log.warning(message)
     result = additive_forecast(daily, settings=AdditiveSettings(periods=periods), holidays=holidays)
     description = "Sales forecast generated by the additive trend and seasonality model"
-    if holiday_country:
+    if holidays:
         description += f" with public holidays of {holiday_country}"
-    table, view = f"{analytics_layer}.{ADDITIVE_TABLE}", f"{bi_layer}.{ADDITIVE_VIEW}"
+    table, view = f"{analytics_layer}.{names[0]}", f"{bi_layer}.{names[1]}"
     data = publish_forecast(spark, result, table, view, description, {"data_source": "prophet_forecast"})
     return Published(table, view, data, warnings)
 
@@ -158,12 +164,19 @@ def publish_tree_forecast(
     periods: int = 30,
     analytics_layer: str = "analytics",
     bi_layer: str = "bi",
+    names: tuple[str, str] = (REGRESSION_TABLE, REGRESSION_VIEW),
+    features: list[str] | None = None,
+    known_features: DataFrame | None = None,
 ) -> Published:
-    """Fit a tree ensemble (RandomForest or XGBoost, any case) and publish it."""
+    """Fit a tree ensemble (RandomForest or XGBoost, any case) and publish it.
+
+    ``features`` are columns of ``daily`` to use beside the calendar, and
+    ``known_features`` their planned values (see :func:`daily_tree_forecast`).
+    """
     kind = model_kind(model_type)
-    result = _tree_daily_forecast(daily, kind, periods)
+    result = daily_tree_forecast(daily, kind, periods, features=features, known_features=known_features)
     label = "regression_randomforest" if kind == "RandomForest" else "regression_xgboost"
-    table, view = f"{analytics_layer}.{REGRESSION_TABLE}", f"{bi_layer}.{REGRESSION_VIEW}"
+    table, view = f"{analytics_layer}.{names[0]}", f"{bi_layer}.{names[1]}"
     data = publish_forecast(spark, result, table, view, f"Sales forecast generated by {kind} model",
                             {"model_type": label})
     return Published(table, view, data)
@@ -180,19 +193,26 @@ def forecast_publish(
     holiday_country: str | None = None,
     analytics_layer: str = "analytics",
     bi_layer: str = "bi",
+    additive_names: tuple[str, str] = (ADDITIVE_TABLE, ADDITIVE_VIEW),
+    tree_names: tuple[str, str] = (REGRESSION_TABLE, REGRESSION_VIEW),
+    features: list[str] | None = None,
+    known_features: DataFrame | None = None,
 ) -> PublishReport:
     """Publish an additive and a tree forecast, each as a table and a view.
 
     The daily series is built once and kept.  A model that fails (including
     for want of any valid history) writes nothing and is reported; the other
-    is still published.
+    is still published.  Give each fact table its own (table, view) names to
+    keep their forecasts side by side.  ``features`` are fact columns that the
+    tree model uses beside the calendar, by their daily maximum.
     """
     model_kind(model_type)
+    feat.check_features(facts, list(features or []))
     ensure_layer(spark, analytics_layer)
     ensure_layer(spark, bi_layer)
     report = PublishReport()
     try:
-        daily = series.daily_totals(facts, date_column, sales_column).persist()
+        daily = series.daily_totals(facts, date_column, sales_column, features=features).persist()
     except series.EmptyHistoryError as exc:
         for model in ("additive", "regression"):
             report.status[model] = "error"
@@ -200,8 +220,9 @@ def forecast_publish(
         return report
     steps = {
         "additive": lambda: publish_additive_forecast(
-            spark, daily, periods, holiday_calendar, holiday_country, analytics_layer, bi_layer),
-        "regression": lambda: publish_tree_forecast(spark, daily, model_type, periods, analytics_layer, bi_layer),
+            spark, daily.select("ds", "y"), periods, holiday_calendar, holiday_country, analytics_layer, bi_layer, additive_names),
+        "regression": lambda: publish_tree_forecast(
+            spark, daily, model_type, periods, analytics_layer, bi_layer, tree_names, features, known_features),
     }
     try:
         for model, step in steps.items():
@@ -219,11 +240,24 @@ def forecast_publish(
     return report
 
 
-def _tree_daily_forecast(daily: DataFrame, kind: str, periods: int) -> DataFrame:
-    training = feat.calendar_features(daily.select("ds", "y"))
-    origin = daily.agg(F.max("ds").alias("last_ds"))
-    scoring = feat.calendar_features(series.future_dates(origin, periods))
-    return tree_forecast(training, scoring, list(CALENDAR_FIELDS), kind)
+def daily_tree_forecast(daily: DataFrame, model_type: str, periods: int = 30, keys: list[str] | None = None,
+                        features: list[str] | None = None, known_features: DataFrame | None = None) -> DataFrame:
+    """Tree forecast of daily series from calendar fields, series keys and extra features.
+
+    ``known_features`` (keys, ds, features) holds values planned for the horizon.
+    Elsewhere a numeric feature keeps its last value and a text feature has none.
+    """
+    keys, features = list(keys or []), list(features or [])
+    horizon = series.future_dates(daily.groupBy(*keys).agg(F.max("ds").alias("last_ds")), periods, keys)
+    if not features:
+        training = feat.calendar_features(daily.select(*keys, "ds", "y"))
+        return tree_forecast(training, feat.calendar_features(horizon), list(CALENDAR_FIELDS), model_type, keys)
+    training = feat.training_matrix(daily, features, keys)
+    if training.isEmpty():
+        raise ValueError("No complete training day: every day misses a feature.")
+    numeric = [f for f in features if f not in feat.text_features(daily, features)]
+    scoring = feat.future_matrix(training, horizon, numeric, keys, known_features)
+    return tree_forecast(training, scoring, feat.feature_columns(training, keys), model_type, keys)
 
 
 def report_extract(spark: SparkSession, table: str) -> DataFrame:
@@ -239,7 +273,7 @@ def forecast_vs_actuals(actuals: DataFrame, forecast: DataFrame, keys: list[str]
     a = actuals.select(*keys, "ds", F.col("y").alias("actual_sales"))
     f = forecast.select(*keys, F.col("forecast_date").alias("ds"), "forecasted_sales", "forecast_lower_bound",
                         "forecast_upper_bound")
-    joined = a.join(f, [*keys, "ds"], "full")
+    joined = null_safe_join(a, f, [*keys, "ds"], "full")
     return joined.select(*keys, "ds", "actual_sales", "forecasted_sales", "forecast_lower_bound",
                          "forecast_upper_bound").orderBy(*keys, "ds")
 
@@ -268,8 +302,8 @@ def holdout_error_by_series(daily: DataFrame, keys: list[str], holdout_days: int
     ranked = daily.withColumn("__rank", F.row_number().over(latest))
     train = ranked.filter(F.col("__rank") > holdout_days).drop("__rank")
     test = ranked.filter(F.col("__rank") <= holdout_days).drop("__rank")
-    gaps = train.groupBy(*keys).agg(F.max("ds").alias("__last")).join(
-        test.groupBy(*keys).agg(F.max("ds").alias("__end")), keys
+    gaps = null_safe_join(
+        train.groupBy(*keys).agg(F.max("ds").alias("__last")), test.groupBy(*keys).agg(F.max("ds").alias("__end")), keys
     )
     span = gaps.agg(F.max(F.datediff("__end", "__last"))).first()[0] or 1
     additive = additive_forecast(train, keys, AdditiveSettings(periods=int(span), seed=seed), skip_short=True).select(

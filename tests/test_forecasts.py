@@ -17,6 +17,7 @@ from orderflow.operators import features as feat
 from orderflow.operators import series
 from orderflow.operators.additive import AdditiveSettings, SeriesTooShortError, additive_forecast, fit_series
 from orderflow.operators.trees import UnknownModelError, model_kind, tree_forecast
+from orderflow.plans.forecasting import forecast_vs_actuals
 
 START = np.datetime64("2021-01-01")
 
@@ -100,3 +101,22 @@ def test_tree_models_follow_weekly_pattern(spark):
     with pytest.raises(UnknownModelError):
         model_kind("prophet")
     assert model_kind("XGBOOST") == "XGBoost"
+
+
+def test_a_series_with_a_null_key_meets_its_forecast(spark):
+    day = dt.date(2024, 1, 1)
+    actuals = spark.createDataFrame([(None, day, 5.0), ("a", day, 6.0)], "country string, ds date, y double")
+    forecast = spark.createDataFrame(
+        [(None, day, 4.0, 3.0, 5.0), ("b", day, 1.0, 0.0, 2.0)],
+        "country string, forecast_date date, forecasted_sales double, forecast_lower_bound double, forecast_upper_bound double")
+    rows = {r.country: (r.actual_sales, r.forecasted_sales) for r in forecast_vs_actuals(actuals, forecast, ["country"]).collect()}
+    assert rows == {None: (5.0, 4.0), "a": (6.0, None), "b": (None, 1.0)}
+
+
+def test_future_features_of_a_null_key_carry_forward(spark):
+    days = [(None, dt.date(2024, 1, k), 1.0, float(k)) for k in (1, 2, 3)]
+    training = feat.training_matrix(spark.createDataFrame(days, "country string, ds date, y double, discount_pct double"), ["discount_pct"], ["country"])
+    horizon = spark.createDataFrame([(None, dt.date(2024, 1, 4)), (None, dt.date(2024, 1, 5))], "country string, ds date")
+    known = spark.createDataFrame([(None, dt.date(2024, 1, 5), 9.0)], "country string, ds date, discount_pct double")
+    rows = feat.future_matrix(training, horizon, ["discount_pct"], ["country"], known).orderBy("ds").collect()
+    assert [r.discount_pct for r in rows] == [3.0, 9.0]

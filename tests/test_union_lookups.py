@@ -55,9 +55,10 @@ def test_shared_key_kept_once(spark):
     assert sorted(out.collect()) == sorted([Row("p1", 1.0, "Toys", 9.0), Row("p2", 2.0, None, None)])
 
 
-def test_small_lookup_is_broadcast(spark):
+def test_small_stored_lookup_is_broadcast(spark, scratch):
     facts = spark.range(1000).selectExpr("cast(id % 7 as string) as country")
-    lookup = spark.createDataFrame([("1", "one")], "country_code string, country_name string")
+    spark.createDataFrame([("1", "one")], "country_code string, country_name string").write.parquet(f"{scratch}/lookup")
+    lookup = spark.read.parquet(f"{scratch}/lookup")
     plan = lookups.lookup_join(facts, lookup, "country", "country_code", "_l")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
