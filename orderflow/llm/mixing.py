@@ -30,6 +30,8 @@ SAMPLE = 20_000
 FEATURES = 300
 PENALTY = 1e-4
 STEPS, TOLERANCE = 25, 0.01
+#: Rates that differ from 1 by no more than this count as 1.
+NEAR_ONE = 0.05
 
 #: Domains of the labelled table, and the share of its present tokens that each should keep.
 CLEAN, LOW_QUALITY, TOXIC = "clean", "low_quality", "toxic"
@@ -183,13 +185,17 @@ def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str,
 
 
 def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The corpus at its rates: each document as often as its rate, rounded, says.
+    """The corpus at its rates: each document as often as its rate says, on average.
 
-    Rounding is not random, so a document that belongs to a wanted domain stays. Rows
-    with the same doc_id are kept as often as the highest of their rates.
+    A rate of 2.3 gives two copies, and a third one to three documents in ten. A hash of
+    the doc_id picks them, so the same ones are picked each time. Rates close to 1 give
+    one copy, so that no document of a domain kept whole is lost by chance. Rows with the
+    same doc_id are kept as often as the highest of their rates.
     """
     rates = document_rates(documents, labelled, targets).groupBy(F.col("doc_id").alias("rated_id")).agg(F.max("rate").alias("rate_of_id"))
     both = documents.join(rates, documents["doc_id"].eqNullSafe(rates["rated_id"]))
-    copies = F.floor(F.col("rate_of_id") + 0.5).cast("int")
+    rate = F.when(F.abs(F.col("rate_of_id") - 1) <= NEAR_ONE, 1.0).otherwise(F.col("rate_of_id"))
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "rated_id"), F.lit(1 << 30)) / (1 << 30)
+    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
     repeated = both.withColumn("copy_of_id", F.explode(F.array_repeat(F.lit(1), copies)))
     return repeated.drop("rated_id", "rate_of_id", "copy_of_id")

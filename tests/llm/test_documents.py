@@ -211,6 +211,18 @@ def test_rates_meet_their_targets(spark, data_root, nothing):
     assert mixing.document_rates(nothing, mixing.labelled_domains(labels), mixing.TARGETS).count() == 0
 
 
+def test_mixed_documents_meet_the_targets(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    domains = mixing.labelled_domains(labels)
+    rates = {r.doc_id: r for r in mixing.document_rates(docs, domains, mixing.TARGETS).collect()}
+    copies = Counter(r.doc_id for r in mixing.mixed_documents(docs, domains, mixing.TARGETS).select("doc_id").collect())
+    p, n = (np.array([r[k] for r in rates.values()]) for k in ("posteriors", "n_tokens"))
+    kept = n * np.array([copies[k] for k in rates])
+    assert np.abs(kept @ p / (n @ p) - list(mixing.TARGETS.values())).max() < 0.1
+    assert all(copies[k] == 1 for k, r in rates.items() if abs(r.rate - 1) < 0.04)
+
+
 def test_texts_encode_as_they_do_whole():
     with open(jobs.tokenizer_file(), encoding="utf-8") as file:
         encoder = token_counts.WordEncoder(file.read())
