@@ -4,7 +4,9 @@ Lines, cut further at sentence ends, are the units. Their words, without case an
 punctuation, give a digest. Digests are grouped over the whole corpus; the occurrence
 in the lowest doc_id (and there the first) stays, and all others are repeats. Since
 short stock sentences recur in clean text too, repeats are removed only where a run of
-them adds up to a passage. Positions refer to the original text.
+them adds up to a passage. A passage may begin or end inside a sentence: repeats are
+extended word by word for as long as the text around them equals the text around the
+occurrence that stays. Positions refer to the original text.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from orderflow.llm.words import NOT_WORD, byte_class, chunks_of_words, mixed
 from orderflow.session import stored
 
-#: The fewest words that a removed run of repeated units has.
+#: The fewest words that a removed passage has.
 LEAST_WORDS = 30
-UNITS = "doc_id bigint, unit int, begin int, length int, n_words int, digest bigint"
+#: ``at`` is the number of a unit's first word; ``before`` and ``after`` are hashes of the words around it.
+UNITS = "doc_id bigint, unit int, begin int, length int, n_words int, at int, before int, after int, digest bigint"
+SPANS = "doc_id bigint, begin int, end int, at int, to int, kept_in bigint"
 _ENDS = byte_class(b".!?\n")
 _ODD = 0x9E3779B97F4A7C15
 
@@ -50,9 +54,63 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end[last] = w.offset[own[last] + 1]
             order = np.arange(len(first)) - np.searchsorted(own, own)
             ids = batch["doc_id"].take(pa.array(own + w.rows.start))
-            columns = [order, chars[begin] - chars[w.offset[own]], chars[end] - chars[begin], size]
+            columns = [order, chars[begin] - chars[w.offset[own]], chars[end] - chars[begin], size, first - w.first[own]]
+            short = (w.hash >> np.uint64(33)).astype(np.int32)
+            around = [pa.array(short[first - 1], mask=first == w.first[own]), pa.array(short[(first + size) % n], mask=last)]
             yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(c.astype(np.int32)) for c in columns), pa.array(digest.view(np.int64))], [c.split()[0] for c in UNITS.split(", ")])
+                [ids, *(pa.array(c.astype(np.int32)) for c in columns), *around, pa.array(digest.view(np.int64))], [c.split()[0] for c in UNITS.split(", ")])
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many items two arrays have in common from their start."""
+    most, done, step = min(len(a), len(b)), 0, 32
+    while done < most:
+        differ = np.flatnonzero(a[done : min(done + step, most)] != b[done : min(done + step, most)])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = done + step, step * 2
+    return most
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest equal stretch of words around each anchor, a unit that two texts share."""
+    for batch in batches:
+        rows = []
+        for k, anchors in enumerate(batch["anchors"].to_pylist()):
+            w, kept = (next(chunks_of_words(batch[c].slice(k, 1), NOT_WORD)) for c in ("text", "kept_text"))
+            own, other, n = w.hash, kept.hash, len(w.hash)
+            chars = np.concatenate([[0], np.cumsum((w.data & 0xC0) != 0x80)])
+            place = np.concatenate([[0], chars[w.start[1:]], chars[-1:]])
+            reached: dict[int, int] = {}
+            for a in sorted(anchors, key=lambda a: a["at"]):
+                at, there, shift = a["at"], a["kept_at"], a["at"] - a["kept_at"]
+                if at < reached.get(shift, 0):
+                    continue
+                right = _shared(own[at:], other[there:])
+                if right < a["n_words"]:  # another text with the same doc_id
+                    continue
+                left = _shared(own[:at][::-1], other[:there][::-1])
+                reached[shift] = at + right
+                rows.append((batch["doc_id"][k].as_py(), place[at - left], place[min(at + right, n)], at - left, at + right, batch["kept_in"][k].as_py()))
+        if rows:
+            kinds = [pa.int64(), *[pa.int32()] * 4, pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [c.split()[0] for c in SPANS.split(", ")])
+
+
+def _extensions(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Equal stretches that reach beyond whole units. Only texts with such a stretch are compared."""
+    own = Window.partitionBy("doc_id").orderBy("unit")
+
+    def open_end(neighbour, step: int, word: str):
+        follows = [neighbour(c).over(own) == F.col(c) + d for c, d in (("unit", step), ("kept.doc_id", 0), ("kept.unit", step))]
+        return ~F.coalesce(follows[0] & follows[1] & follows[2], F.lit(False)) & F.coalesce(F.col(word) == F.col(f"kept.{word}"), F.lit(False))
+
+    edges = repeats.withColumn("open", open_end(F.lag, -1, "before") | open_end(F.lead, 1, "after")).filter("open")
+    pairs = edges.groupBy(F.col("doc_id").alias("own_id"), F.col("kept.doc_id").alias("kept_in")).agg(
+        F.collect_list(F.struct("at", "n_words", F.col("kept.at").alias("kept_at"))).alias("anchors"))
+    kept = texts.select(F.col("doc_id").alias("kept_id"), F.col("text").alias("kept_text"))
+    both = pairs.join(texts, pairs["own_id"].eqNullSafe(texts["doc_id"])).join(kept, F.col("kept_in").eqNullSafe(F.col("kept_id")))
+    return both.select("doc_id", "text", "kept_in", "kept_text", "anchors").mapInArrow(_extended, SPANS)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -62,14 +120,23 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     part of the passage. Null and empty texts have none. doc_id should be unique: rows
     that share one count as one document, whose equal units are then one occurrence.
     """
-    units = stored(documents.select("doc_id", "text").mapInArrow(_units, UNITS), "units")
-    firsts = units.groupBy("digest", "n_words").agg(F.min(F.struct("doc_id", "unit")).alias("kept"), F.max(F.struct("doc_id", "unit")).alias("last"))
-    firsts = stored(firsts.filter("kept <> last").drop("last"), "repeated")
-    repeats = units.join(firsts, ["digest", "n_words"]).filter(F.struct("doc_id", "unit") != F.col("kept"))
-    own = Window.partitionBy("doc_id").orderBy("unit")
-    runs = repeats.withColumn("run", F.col("unit") - F.row_number().over(own))
-    runs = runs.groupBy("doc_id", "run").agg(
-        F.min("begin").alias("begin"), F.sum("length").alias("length"), F.sum("n_words").alias("n_words"), F.min("kept.doc_id").alias("kept_in"))
+    texts = documents.select("doc_id", "text")
+    units = stored(texts.mapInArrow(_units, UNITS), "units")
+    firsts = units.groupBy("digest", "n_words").agg(
+        F.min(F.struct("doc_id", "unit", "at", "before", "after")).alias("kept"), F.max(F.struct("doc_id", "unit")).alias("last"))
+    firsts = stored(firsts.filter(F.struct("kept.doc_id", "kept.unit") != F.col("last")).drop("last"), "repeated")
+    repeats = units.join(firsts, ["digest", "n_words"]).filter(F.struct("doc_id", "unit") != F.struct("kept.doc_id", "kept.unit"))
+    repeats = stored(repeats.drop("digest"), "repeats")
+    whole = repeats.select("doc_id", "begin", (F.col("begin") + F.col("length")).alias("end"), "at", (F.col("at") + F.col("n_words")).alias("to"),
+                           F.col("kept.doc_id").alias("kept_in"))
+    spans = whole.union(_extensions(texts, repeats))
+    # Spans that touch or overlap are one passage.
+    own = Window.partitionBy("doc_id").orderBy("at", "to")
+    reached = F.max("to").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("new", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "run").agg(
+        F.min("begin").alias("begin"), (F.max("end") - F.min("begin")).cast("bigint").alias("length"),
+        (F.max("to") - F.min("at")).cast("bigint").alias("n_words"), F.min("kept_in").alias("kept_in"))
     return runs.filter(F.col("n_words") >= least_words).drop("run")
 
 

@@ -188,6 +188,18 @@ def test_repeated_passages_are_cut_from_later_documents(spark, texts, nothing):
     assert repeated_text.removal_report(nothing).count() == 0
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    rng = random.Random(4)
+    first, middle, last = (sentence(rng, n) for n in (25, 7, 25))
+    head, tail = " ".join(first.split()[-14:]), " ".join(last.split()[:14])
+    rows = [(1, f"{first} {middle} {last}"), (2, f"Été new {head} {middle} {tail} other end."), (3, f"Été {middle} new")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    report = repeated_text.removal_report(docs).collect()
+    assert [(r.doc_id, r.n_words, r.passages[0].kept_in) for r in report] == [(2, 35, 1)]
+    cut = {r.doc_id: r.text for r in repeated_text.without_repeats(docs).collect()}
+    assert cut == dict(rows) | {2: "Été new other end."}
+
+
 def test_held_out_accuracy(spark, data_root, documents, nothing):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
