@@ -48,11 +48,10 @@ def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)) if values else F.array().cast("array<string>")
 
 
-def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, int]]) -> DataFrame:
-    """Join text blocks with the templates (label, text, percent) that they contain.
+def possible_pairs(documents: DataFrame, templates: list[tuple[str, str, int]]) -> DataFrame:
+    """Pairs of a block and a template that pass all filters, so that only they need counting.
 
-    Returns doc_id, label, template, block (its first word's number) and containment
-    (the share of the template's distinct words), one row per pair.
+    A pair may come once for each of the template's rarest words that the block has.
     """
     sets = [(label, text, percent, sorted(set(re.split(NOT_WORD, text.lower())) - {""})) for label, text, percent in templates]
     vocabulary = sorted({w for *_, words in sets for w in words})
@@ -66,19 +65,30 @@ def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, int]])
     for label, text, percent, own in sets:
         own = sorted(own, key=rank.__getitem__)
         need = -(-percent * len(own) // 100)
-        for before, word in enumerate(own[: len(own) - need + 1]):
+        for word in own[: len(own) - need + 1]:
             prefixes.add(word)
             rows.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(text).alias("template"),
-                                 _strings(own).alias("own"), F.lit(need).alias("need"), F.lit(before).alias("before")))
+                                 _strings(own).alias("own"), F.lit(need).alias("need")))
     index = documents.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
     rare = _strings(sorted(prefixes))
     blocks = words.filter(F.arrays_overlap("words", rare)).select(
         "doc_id", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STEP))).alias("block"))
-    blocks = blocks.select("doc_id", "block", F.array_intersect(F.slice("words", F.col("block") + 1, F.lit(BLOCK)), _strings(order)).alias("have"))
+    blocks = blocks.select("doc_id", "block", F.array_intersect(_strings(order), F.slice("words", F.col("block") + 1, F.lit(BLOCK))).alias("have"))
     keys = blocks.select("*", F.explode(F.array_intersect("have", rare)).alias("word"))
-    pairs = keys.join(F.broadcast(index), "word").filter(
-        (F.size("have") >= F.col("need")) & (F.size("own") - F.col("before") >= F.col("need")))
+    # ``have`` is in the common order. From the first shared word on, the block must have ``need`` words left;
+    # the template has, because only such words are in its index. This includes the length filter.
+    left = F.size("have") - F.array_position("have", F.col("word")) + 1
+    return keys.join(F.broadcast(index), "word").filter(left >= F.col("need"))
+
+
+def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, int]]) -> DataFrame:
+    """Join text blocks with the templates (label, text, percent) that they contain.
+
+    Returns doc_id, label, template, block (its first word's number) and containment
+    (the share of the template's distinct words), one row per pair.
+    """
+    pairs = possible_pairs(documents, templates)
     shared = F.size(F.array_intersect("have", "own"))
     return pairs.filter(shared >= F.col("need")).groupBy("doc_id", "label", "template", "block").agg(
         F.max(shared / F.size("own")).alias("containment"))

@@ -113,6 +113,13 @@ def test_license_phrases_match_plain_search(texts, documents, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_blocks_with_too_few_words_after_a_shared_one_are_not_compared(spark):
+    rows = [(1, "ant asp oak"), (2, "oak elm fir"), (3, "oak elm fir"), (4, "elm fir"), (5, "elm fir")]
+    docs, templates = spark.createDataFrame(rows, "doc_id bigint, text string"), [("insects", "ant asp bee", 100), ("trees", "oak elm fir", 100)]
+    for found in (license_scan.possible_pairs(docs, templates), license_scan.matching_blocks(docs, templates)):
+        assert sorted((r.doc_id, r.label) for r in found.collect()) == [(2, "trees"), (3, "trees")]
+
+
 def test_token_files_round_trip(spark, texts, documents, nothing, scratch):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
     token_files.write_token_files(documents, jobs.tokenizer_file(), f"{scratch}/tokens")
