@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.llm import (
     decontamination,
@@ -17,6 +18,7 @@ from orderflow.llm import (
     repeated_text,
     token_counts,
     token_files,
+    whitening,
 )
 from orderflow.session import scratch_path
 
@@ -83,3 +85,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer_file(), path)
     return token_files.read_token_digests(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four leading whitened components, one per row.
+
+    ``deviation`` is null where it is too large for a long.
+    """
+    rows = whitening.whitened_vectors(_table(spark, data_dir, "embeddings"), components=4)
+    return rows.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("value").alias("whitened"), F.get("explained", "place").alias("explained"), "identity_error",
+    )
