@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import (
@@ -16,6 +16,7 @@ from orderflow.llm import (
     mixing,
     quality_rules,
     repeated_text,
+    secret_scan,
     token_counts,
     token_files,
     whitening,
@@ -97,3 +98,20 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
         F.col("value").alias("whitened"), F.get("explained", "place").alias("explained"), "identity_error",
     )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as kind:start:end, with a digest of those in known notations."""
+    found = secret_scan.secret_spans(_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda span: span["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in secret_scan.PATTERNS],
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
