@@ -1,32 +1,29 @@
-"""Whitening of embeddings with MLlib's distributed block matrices.
+"""Whitening of embeddings with MLlib's distributed matrices.
 
-Vectors are laid out as blocks of rows. The product of the centred matrix with its own
-transpose gives the scatter of all distinct vectors, a small square matrix whose
-eigenvectors are found locally. A second product turns every row into uncorrelated
-components of unit variance.
+Centred vectors become the rows of a matrix that is cut into blocks. Its transpose times
+itself gives the scatter of all distinct vectors, a small square matrix whose eigenvectors are
+found locally. A second product turns every row into uncorrelated components of unit variance.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.taskcontext import TaskContext
 
 from orderflow.session import stored
 
 STEPS = 256  # entries are rounded down to multiples of 1/256, so that equal vectors compare as equal
-BLOCK_ENTRIES = 1 << 18  # entries of one block, 2 MB as doubles
-BLOCKS_PER_TASK = 4
-SAFE = 1 << 62  # sums below this cannot overflow a long
-WIDE = pa.decimal128(38, 0)
+LARGEST = float(1 << 62)  # in steps; larger entries don't fit a long
+BLOCK_ENTRIES = 1 << 17  # entries of one block, 1 MB as doubles
+BLOCKS_PER_TASK = 16
 
 
 def whitened_vectors(vectors: DataFrame, components: int = 4) -> DataFrame:
@@ -39,7 +36,8 @@ def whitened_vectors(vectors: DataFrame, components: int = 4) -> DataFrame:
     - ``whitened``: one value per component, by falling variance;
     - ``explained``: the share of all variance that each component holds;
     - ``n``: the number of distinct vectors;
-    - ``deviation``: the squared distance of n times the vector from the sum of all, in steps, exact;
+    - ``deviation``: the squared distance of n times the vector from the sum of all, in steps,
+      exact, or null beyond 38 digits;
     - ``identity_error``: the largest entry by which the covariance of the whitened values
       differs from the identity.
 
@@ -54,16 +52,18 @@ def whitened_vectors(vectors: DataFrame, components: int = 4) -> DataFrame:
         none = steps.selectExpr("vec_id", "cast(null as decimal(38,0)) deviation", "cast(null as array<double>) whitened")
         return _described(none, 0, [], 0.0)
     d = length["d"]
-    blocks = _blocks(steps.filter(F.size("x") == d), d)
-    n_blocks, height = blocks.agg(F.max("block") + 1, F.max("height")).first()
-    n, total = _sums(blocks, d)
-    mean = np.array([t / n for t in total])
+    rows, n_rows = _numbered(steps.filter(F.size("x") == d))
+    height = max(1, BLOCK_ENTRIES // d)
+    distinct = stored(rows.groupBy("x").agg(F.min("index").alias("index")), "vectors")
+    n, total = _sums(distinct, d)
+    mean = [value / n for value in total]
 
-    distinct = _centred(blocks, n_blocks, height, mean, "first")
-    axes, explained = _components(_scatter(distinct, n_blocks) / n, components)
-    everything = _centred(blocks, n_blocks, height, mean, "all")
-    rows = _projected(blocks, everything, axes, n, total)
-    return _described(rows, n, explained, _identity_error(rows, len(explained), n))
+    scatter = _scatter(_centred(distinct, mean, n_rows, height))
+    axes, explained = _components(scatter / n, components)
+    values = _projected(_centred(rows, mean, n_rows, height), axes)
+    known = stored(rows.select("vec_id", "index", _deviation(n, total).alias("deviation")).join(values, "index"), "whitened")
+    error = _identity_error(known.join(distinct.select("index"), "index"), len(explained), n)
+    return _described(known, n, explained, error)
 
 
 def _described(rows: DataFrame, n: int, explained: list[float], error: float) -> DataFrame:
@@ -78,130 +78,56 @@ def _whole_steps(vectors: DataFrame) -> DataFrame:
     """Each usable vector as ``x``, its entries counted in whole steps."""
     scaled = F.transform("embedding", lambda c: c.cast("double") * STEPS)
     usable = F.size("scaled") > 0
-    usable &= F.forall("scaled", lambda c: F.coalesce(F.abs(c) < float(SAFE), F.lit(False)))
+    usable &= F.forall("scaled", lambda c: F.coalesce(F.abs(c) < LARGEST, F.lit(False)))
     return (
         vectors.select("vec_id", scaled.alias("scaled")).filter(usable)
         .select("vec_id", F.transform("scaled", lambda c: F.floor(c)).alias("x"))
     )
 
 
-def _blocks(steps: DataFrame, d: int) -> DataFrame:
-    """Number the vectors in blocks, and mark the first of each distinct vector.
+def _numbered(steps: DataFrame) -> tuple[DataFrame, int]:
+    """Number the vectors without gaps: each task's rows follow those of the task before."""
+    held = stored(steps.withColumn("id", F.monotonically_increasing_id()), "vectors")
+    part, place = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
+    sizes = held.groupBy(part.alias("part")).count().orderBy("part").collect()  # one per task
+    begins = np.cumsum([0, *(row["count"] for row in sizes)]).tolist()
+    offsets = steps.sparkSession.createDataFrame([(row["part"], begin) for row, begin in zip(sizes, begins)], "part long, begin long")
+    numbered = held.withColumn("part", part).join(F.broadcast(offsets), "part")
+    return numbered.select("vec_id", "x", (F.col("begin") + place).alias("index")), begins[-1]
 
-    Returns (block, height, ids, x, firsts): ``x`` holds the rows as bytes and ``firsts``
-    the places within the block of vectors that no earlier block or row has. Equal vectors
-    meet by their digests, so a vector that fills a third of the table is
-    reduced to one row per task before the shuffle.
-    """
-    ids = T.ArrayType(steps.schema["vec_id"].dataType)
-    parts = stored(steps.mapInArrow(_pack(d), T.StructType([
-        T.StructField("part", T.IntegerType()), T.StructField("number", T.IntegerType()),
-        T.StructField("height", T.IntegerType()), T.StructField("ids", ids), T.StructField("x", T.BinaryType()),
-    ])), "vectors")
-    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).orderBy("part").collect()  # one per task
-    begins = np.concatenate([[0], np.cumsum([row["size"] for row in sizes])]).tolist()
-    offsets = steps.sparkSession.createDataFrame(
-        [(row["part"], begin) for row, begin in zip(sizes, begins)], "part int, begin int"
-    )
-    numbered = parts.join(F.broadcast(offsets), "part").select((F.col("begin") + F.col("number")).alias("block"), "height", "ids", "x")
-    firsts = (
-        numbered.select("block", "height", "x").mapInArrow(_digests, "digest binary, block int, place int")
-        .groupBy("digest").agg(F.min(F.struct("block", "place")).alias("at"))
-        .groupBy("at.block").agg(F.collect_list("at.place").alias("firsts"))  # no more than a block's rows
-    )
-    return stored(numbered.join(firsts, "block", "left"), "vectors")
-
-
-def _pack(d: int):
-    rows = max(1, BLOCK_ENTRIES // d)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
-
-        def block(table: pa.Table) -> pa.RecordBatch:
-            ids = table["vec_id"].combine_chunks()
-            x = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("<i8")
-            ends = pa.array([0, len(ids)], pa.int32())
-            return pa.record_batch({
-                "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()),
-                "height": pa.array([len(ids)], pa.int32()), "ids": pa.ListArray.from_arrays(ends, ids),
-                "x": pa.array([x.tobytes()], pa.binary()),
-            })
-
-        for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            while size >= rows:
-                table = pa.Table.from_batches(held)
-                yield block(table.slice(0, rows))
-                held, size, number = table.slice(rows).to_batches(), size - rows, number + 1
-        if size:
-            yield block(pa.Table.from_batches(held))
-
-    return pack
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, height, x in zip(*(batch[name].to_pylist() for name in ("block", "height", "x"))):
-            width = len(x) // height
-            yield pa.record_batch({
-                "digest": pa.array([hashlib.blake2b(x[k : k + width], digest_size=16).digest() for k in range(0, len(x), width)], pa.binary()),
-                "block": pa.array(np.full(height, block, np.int32)), "place": pa.array(np.arange(height, dtype=np.int32)),
-            })
 
-
-def _sums(blocks: DataFrame, d: int) -> tuple[int, list[int]]:
+def _sums(distinct: DataFrame, d: int) -> tuple[int, list[int]]:
     """The number of distinct vectors and their exact sum."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total = 0, np.zeros(d, object)
         for batch in batches:
-            for x, firsts in zip(batch["x"].to_pylist(), batch["firsts"].to_pylist()):
-                own = np.frombuffer(x, "<i8").reshape(-1, d)[firsts or []]
-                n += len(own)
-                total += _exact(own, len(own)).sum(axis=0)
-        yield pa.record_batch({
-            "place": pa.array(range(d + 1), pa.int32()), "total": pa.array([n, *map(int, total)], WIDE),
-        })
-
-    sums = blocks.select("x", "firsts").mapInArrow(add, "place int, total decimal(38,0)")
-    n, *total = [int(row[1]) for row in sums.groupBy("place").agg(F.sum("total")).orderBy("place").collect()]
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+            if len(x) and int(np.abs(x).max()) * len(x) >= 1 << 63:
+                x = x.astype(object)  # Python's integers don't overflow
+            totals = [len(x), *map(int, x.sum(axis=0))]
+            yield pa.record_batch({"place": pa.array(range(d + 1), pa.int32()), "total": pa.array(totals, pa.decimal128(38, 0))})
+
+    sums = distinct.select("x").mapInArrow(add, "place int, total decimal(38,0)")
+    n, *total = (int(row["total"]) for row in sums.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect())
     return n, total
 
 
-def _exact(values: np.ndarray, terms: int) -> np.ndarray:
-    """The integers themselves, as Python's if a sum of so many of them might overflow."""
-    most = int(np.abs(values).max(initial=0))
-    return values if most * max(1, terms) < SAFE else values.astype(object)
-
-
-def _centred(blocks: DataFrame, n_blocks: int, height: int, mean: np.ndarray, which: str) -> BlockMatrix:
-    """The vectors minus their mean. Absent rows, and repeats if only the first of each counts, are zero."""
-    d = len(mean)
+def _centred(rows: DataFrame, mean: list[float], n_rows: int, height: int) -> BlockMatrix:
+    """The vectors minus their mean, each in the row of its index; other rows are zero."""
+    vector = array_to_vector(F.zip_with("x", F.lit(mean), lambda value, middle: value - middle))
+    spread = rows.select("index", "x").repartition(-(-n_rows // (height * BLOCKS_PER_TASK)))
+    indexed = MLUtils.convertVectorColumnsFromML(spread.select("index", vector.alias("vector")), "vector")
+    return IndexedRowMatrix(indexed, n_rows, len(mean)).toBlockMatrix(height, len(mean))
 
-    def entry(row) -> tuple:
-        x = np.frombuffer(row["x"], "<i8").reshape(-1, d) - mean
-        full = np.zeros((height, d))
-        if which == "all":
-            full[: len(x)] = x
-        else:
-            firsts = row["firsts"] or []
-            full[firsts] = x[firsts]
-        return (row["block"], 0), DenseMatrix(height, d, full.ravel(order="F"))
 
-    spread = blocks.select("block", "x", "firsts").repartition(-(-n_blocks // BLOCKS_PER_TASK), "block")
-    return BlockMatrix(spread.rdd.map(entry), height, d, n_blocks * height, d)
-
-
-def _scatter(centred: BlockMatrix, n_blocks: int) -> np.ndarray:
+def _scatter(centred: BlockMatrix) -> np.ndarray:
     """The matrix's transpose times itself.
 
     The result is one block, which one task would compute from all rows. The number of
     splits, which only the JVM method takes, deals the rows to many tasks and adds up their
     products.
     """
-    splits = -(-n_blocks // BLOCKS_PER_TASK)
+    splits = -(-centred.numRows() // (centred.rowsPerBlock * BLOCKS_PER_TASK))
     turned = centred.transpose()
     product = turned._java_matrix_wrapper.call("multiply", centred._java_matrix_wrapper._java_model, splits)
     return BlockMatrix(product, turned.rowsPerBlock, centred.colsPerBlock).toLocalMatrix().toArray()
@@ -216,50 +142,30 @@ def _components(covariance: np.ndarray, most: int) -> tuple[np.ndarray, list[flo
     return vectors[:, :k] / np.sqrt(values[:k]), (values[:k] / np.trace(covariance)).tolist() if k else []
 
 
-def _projected(blocks: DataFrame, centred: BlockMatrix, axes: np.ndarray, n: int, total: list[int]) -> DataFrame:
-    """Multiply all rows by ``axes`` and give each vector its values and deviation back."""
+def _projected(centred: BlockMatrix, axes: np.ndarray) -> DataFrame:
+    """Multiply all rows by ``axes``; returns (index, whitened)."""
+    spark = SparkSession.active()
     d, k = axes.shape
     scale = axes if k else np.zeros((d, 1))
-    context = blocks.sparkSession.sparkContext
-    right = BlockMatrix(context.parallelize([((0, 0), DenseMatrix(d, scale.shape[1], scale.ravel(order="F")))], 1), d, scale.shape[1])
-    values = centred.multiply(right).blocks.map(lambda b: (b[0][0], bytearray(b[1].toArray()[:, :k].tobytes())))
-    values = blocks.sparkSession.createDataFrame(values, "block int, z binary")
-    exact_total = np.array(total, object)
-
-    def deviation(x: np.ndarray) -> pa.Array:
-        wide = int(np.abs(x).max(initial=0)) * n + max(map(abs, total)) >= SAFE
-        away = (x.astype(object) if wide else x) * n - (exact_total if wide else exact_total.astype(np.int64))
-        most = int(np.abs(away).max(initial=0))
-        away = away if most * most * d < SAFE else away.astype(object)
-        return pa.array((away * away).sum(axis=1).tolist(), WIDE)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids = batch["ids"].slice(i, 1).flatten()
-                z = np.frombuffer(batch["z"][i].as_py(), float).reshape(-1, k)[: len(ids)] if k else np.zeros((len(ids), 0))
-                first = np.zeros(len(ids), bool)
-                first[batch["firsts"][i].as_py() or []] = True
-                yield pa.record_batch({
-                    "vec_id": ids, "deviation": deviation(np.frombuffer(batch["x"][i].as_py(), "<i8").reshape(-1, d)),
-                    "whitened": pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * k, pa.int32()), pa.array(z.ravel())),
-                    "first": pa.array(first),
-                })
-
-    schema = T.StructType([
-        T.StructField("vec_id", blocks.schema["ids"].dataType.elementType), T.StructField("deviation", T.DecimalType(38, 0)),
-        T.StructField("whitened", T.ArrayType(T.DoubleType())), T.StructField("first", T.BooleanType()),
-    ])
-    return stored(blocks.join(values, "block").select("ids", "x", "firsts", "z").mapInArrow(unpack, schema), "whitened")
-
-
-def _identity_error(rows: DataFrame, k: int, n: int) -> float:
+    right = spark.sparkContext.parallelize([((0, 0), DenseMatrix(d, scale.shape[1], scale.ravel(order="F")))], 1)
+    product = centred.multiply(BlockMatrix(right, d, scale.shape[1])).toIndexedRowMatrix()
+    return spark.createDataFrame(product.rows.map(lambda row: (row.index, row.vector.toArray()[:k].tolist())), "index long, whitened array<double>")
+
+
+def _deviation(n: int, total: list[int]) -> Column:
+    def whole(value: Column) -> Column:
+        return value.cast("decimal(38,0)")
+
+    away = F.zip_with("x", F.array(*[whole(F.lit(str(value))) for value in total]), lambda value, middle: whole(F.try_subtract(whole(F.try_multiply(whole(value), whole(F.lit(str(n))))), middle)))
+    return F.aggregate(away, whole(F.lit("0")), lambda known, value: whole(F.try_add(known, whole(F.try_multiply(value, value)))))
+
+
+def _identity_error(distinct: DataFrame, k: int, n: int) -> float:
     """How far the covariance of the whitened distinct vectors is from the identity."""
     if not k:
         return 0.0
     z = [F.get("whitened", F.lit(i)) for i in range(k)]
-    first = rows.filter("first")
-    mean = first.agg(*[F.sum(value) / n for value in z]).first()
+    mean = distinct.agg(*[F.sum(value) / n for value in z]).first()
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    products = first.agg(*[F.sum((z[i] - mean[i]) * (z[j] - mean[j])) / n for i, j in pairs]).first()
+    products = distinct.agg(*[F.sum((z[i] - mean[i]) * (z[j] - mean[j])) / n for i, j in pairs]).first()
     return max(abs(value - (i == j)) for (i, j), value in zip(pairs, products))
