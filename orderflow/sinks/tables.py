@@ -153,6 +153,32 @@ def write_append(df: DataFrame, table: str) -> WriteResult:
     return WriteResult(table, "append", rows, True, f"Created {table} with {rows} rows.")
 
 
+BATCH_COLUMN = "load_batch"
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Append one batch of a stream, exactly once.
+
+    Each batch is a partition of its own. A batch that runs again after a failure replaces
+    what it wrote before and leaves all others alone. The first batch creates the table;
+    later ones are matched to its columns by name, as in :func:`write_append`.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"{quote(name)} {kind}" for name, kind in df.dtypes)
+        spark.sql(f"CREATE TABLE {qualified(table)} ({columns}, {BATCH_COLUMN} BIGINT) USING parquet PARTITIONED BY ({BATCH_COLUMN})")
+    holds = {name: kind for name, kind in spark.table(qualified(table)).dtypes if name != BATCH_COLUMN}
+    unfit = [f"{name} ({kind})" for name, kind in df.dtypes if not _fits(kind, holds.get(name, ""))]
+    if unfit:
+        raise WriteError(f"Cannot append to {table}: it cannot hold {', '.join(unfit)}.")
+    rows = df.select(*[F.col(name) if name in df.columns else F.lit(None).cast(kind).alias(name) for name, kind in holds.items()])
+    # Rebalancing merges the small files that a small batch would leave.
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {qualified(table)} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT * FROM {{rows}}",
+        rows=rows.hint("rebalance"),
+    )
+
+
 def write_if_empty(df: DataFrame, table: str) -> WriteResult:
     """Write only when ``table`` is absent or has no rows; otherwise fail."""
     spark = df.sparkSession
