@@ -4,9 +4,10 @@ A streaming source hands over each new CSV object once. Its lines are parsed and
 the folder ingest, joined to the lookups as in the full warehouse load, and appended to the fact
 table. Nothing already there is read or written again.
 
-Every batch writes its facts, then its log, each into a partition of its own number. After a
-failure, the batch runs again with the same objects and replaces both. Objects that another
-batch has logged are passed over, so a new checkpoint doesn't load them twice either.
+Every load writes its facts, then its log, each into a partition numbered one above the last
+logged. So whatever a failed load left is replaced by the next, and an object counts as loaded once
+it is logged. Those are passed over, so neither a repeated batch nor a new checkpoint loads
+anything twice.
 """
 
 from __future__ import annotations
@@ -76,11 +77,14 @@ def load_batch(
         )
         if exclude:
             objects = objects.filter(~F.rlike("object_path", F.lit(exclude)))
-        listed = objects.drop("body")
+        listed, number = objects.drop("body"), 0
         if spark.catalog.tableExists(log_table):
-            done = spark.table(qualified(log_table)).filter(F.col(BATCH_COLUMN) != batch_id)
+            done = spark.table(qualified(log_table))
+            number = (done.agg(F.max(BATCH_COLUMN)).first()[0] or 0) + 1
             listed = listed.join(done, "object_path", "left_anti")
         listed = stored(listed, "new-objects")
+        if listed.isEmpty():
+            return
         bodies = objects.select("object_path", "body").join(listed, "object_path", "left_semi")
         parsed = ingest.parse_objects(root, classify(listed), bodies)
         layout = stored(_layout(parsed.column_types, columns), "file-columns")
@@ -88,11 +92,11 @@ def load_batch(
         enriched = enrich_guarded(facts, lookups)
         if enriched.warnings:
             raise RuntimeError(f"Nothing loaded into {table}: {' '.join(enriched.warnings)}")
-        write_batch(enriched.data, table, batch_id)
-        appended = spark.table(qualified(table)).filter(F.col(BATCH_COLUMN) == batch_id)
-        write_batch(_load_log(parsed, layout, appended), log_table, batch_id)
-        parsed.records.unpersist()
-        _warn(spark.table(qualified(log_table)).filter(F.col(BATCH_COLUMN) == batch_id), batch_id)
+        write_batch(enriched.data, table, number)
+        appended = spark.table(qualified(table)).filter(F.col(BATCH_COLUMN) == number)
+        write_batch(_load_log(parsed, layout, appended), log_table, number)
+        parsed.split.unpersist()
+        _warn(spark.table(qualified(log_table)).filter(F.col(BATCH_COLUMN) == number), number)
 
     return load
 
@@ -130,9 +134,9 @@ def _load_log(parsed: ingest.ParsedLanding, layout: DataFrame, appended: DataFra
                          F.when(message == "", "OK").otherwise(message).alias("message"))
 
 
-def _warn(entries: DataFrame, batch_id: int) -> None:
+def _warn(entries: DataFrame, number: int) -> None:
     refused = F.count_if(F.col("message").startswith("Not loaded"))
     found = entries.agg(F.sum("long_rows_skipped").alias("rows"), refused.alias("objects")).first()
     if found["rows"] or found["objects"]:
-        log.warning("Batch %d: skipped %d rows with too many fields, and %d objects whole; see their messages in the log table.",
-                    batch_id, found["rows"] or 0, found["objects"])
+        log.warning("Load %d: skipped %d rows with too many fields, and %d objects whole; see their messages in the log table.",
+                    number, found["rows"] or 0, found["objects"])
