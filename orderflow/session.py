@@ -83,3 +83,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Put a folder that this run wrote in the place of an empty one that it made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(path(target), False)  # fails if there is anything in it
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"Could not move {source} to {target}.")
