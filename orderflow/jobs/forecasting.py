@@ -16,7 +16,13 @@ from orderflow.operators.additive import AdditiveSettings
 from orderflow.operators.additive import additive_forecast as fit_additive
 from orderflow.operators.lookups import lookup_join
 from orderflow.operators.quality import valid_history
-from orderflow.plans.forecasting import country_holidays, daily_tree_forecast, holdout_error, holdout_error_by_series
+from orderflow.plans.forecasting import (
+    country_holidays,
+    daily_tree_forecast,
+    holdout_error,
+    holdout_error_by_series,
+    holiday_tree_forecast,
+)
 
 HOLIDAY_COUNTRY = "VD"
 
@@ -63,6 +69,12 @@ def many_series_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_tree_forecast(daily, "RandomForest", HORIZON, keys=["country"])
 
 
+def country_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled forest over countries, with each country's past and coming public holidays."""
+    daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN, keys=["country"])
+    return holiday_tree_forecast(daily, table(spark, data_dir, HOLIDAYS), "country", HORIZON)
+
+
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive trend + seasonality forecast of EU sales, history and horizon."""
     daily = series.daily_totals(_eu(spark, data_dir), DATE_COLUMN, MEASURE_COLUMN)

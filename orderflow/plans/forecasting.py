@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 FORECAST_COLUMNS = ["forecast_date", "forecasted_sales", "forecast_lower_bound", "forecast_upper_bound"]
 
+WARNED_SERIES = 50  # series that one warning names
+
 # Default output names: tables in the analytics layer, views in the bi layer.
 ADDITIVE_TABLE = "prophet_forecast_data"
 ADDITIVE_VIEW = "v_prophet_forecast"
@@ -278,6 +280,69 @@ def forecast_vs_actuals(actuals: DataFrame, forecast: DataFrame, keys: list[str]
                          "forecast_upper_bound").orderBy(*keys, "ds")
 
 
+def forecasts_beside_actuals(actuals: DataFrame, additive: DataFrame, regression: DataFrame) -> DataFrame:
+    """Per day: actual sales, the additive forecast with its bounds, and the tree forecast."""
+    known = forecast_vs_actuals(actuals, additive).select(
+        F.col("ds").alias("forecast_date"), "actual_sales", F.col("forecasted_sales").alias("additive_forecast"),
+        F.col("forecast_lower_bound").alias("lower_bound"), F.col("forecast_upper_bound").alias("upper_bound"),
+    )
+    trees = regression.select("forecast_date", F.col("forecasted_sales").alias("regression_forecast"))
+    return known.join(trees, "forecast_date", "full").orderBy("forecast_date")
+
+
+@dataclass(frozen=True)
+class FeedForecast:
+    """A feed to forecast on its own: its rows, the names to publish under, and extra features for the trees."""
+
+    facts: DataFrame
+    additive_names: tuple[str, str]
+    tree_names: tuple[str, str]
+    features: tuple[str, ...] = ()
+
+
+def publish_per_feed(
+    spark: SparkSession,
+    feeds: dict[str, FeedForecast],
+    periods: int = 30,
+    analytics_layer: str = "analytics",
+    bi_layer: str = "bi",
+) -> dict[str, PublishReport]:
+    """Publish both forecasts of every feed under its own table and view names.
+
+    Returns each feed's report. A feed that cannot be forecast does not stop the others.
+    """
+    reports = {}
+    for name, feed in feeds.items():
+        try:
+            reports[name] = forecast_publish(
+                spark, feed.facts, periods=periods, analytics_layer=analytics_layer, bi_layer=bi_layer,
+                additive_names=feed.additive_names, tree_names=feed.tree_names, features=list(feed.features))
+        except Exception as exc:
+            message = f"{type(exc).__name__}: {exc}"
+            log.warning("Feed %s was not forecast: %s", name, message)
+            reports[name] = PublishReport(status=dict.fromkeys(("additive", "regression"), "error"),
+                                          messages=dict.fromkeys(("additive", "regression"), message))
+    return reports
+
+
+def holiday_tree_forecast(daily: DataFrame, calendar: DataFrame, key: str, periods: int = 30) -> DataFrame:
+    """Forecast every series with one forest that knows each one's past and coming public holidays.
+
+    ``daily`` holds ``key``, whose values are the calendar's country codes, ds and y. Series
+    without a calendar get no holidays, with a warning.
+    """
+    missing = daily.select(key).distinct().join(calendar, F.col(key) == F.col("country_code"), "left_anti")
+    names = [str(row[0]) for row in missing.orderBy(key).limit(WARNED_SERIES + 1).collect()]
+    if names:
+        more = ", and more" if len(names) > WARNED_SERIES else ""
+        log.warning("No holiday calendar for: %s%s.", ", ".join(names[:WARNED_SERIES]), more)
+    coming = series.future_dates(daily.groupBy(key).agg(F.max("ds").alias("last_ds")), periods, [key])
+    past, known = (series.mark_holidays(days, calendar, key) for days in (daily, coming))
+    forecast = daily_tree_forecast(past.select(key, "ds", "y", "is_holiday"), "RandomForest", periods, [key], ["is_holiday"], known.select(key, "ds", "is_holiday"))
+    dated = known.select(key, F.col("ds").alias("forecast_date"), "is_holiday")
+    return null_safe_join(forecast, dated, [key, "forecast_date"]).select(key, "forecast_date", "is_holiday", "forecasted_sales")
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
     cond = None
     for c in columns:

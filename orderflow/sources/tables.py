@@ -35,8 +35,8 @@ def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def dataset_scan(spark: SparkSession, layer: str, skip_prefix: str = "temp_") -> LayerScan:
-    """Every usable table of ``layer``, in name order.
+def dataset_scan(spark: SparkSession, layer: str, skip_prefix: str = "temp_", only: set[str] | None = None) -> LayerScan:
+    """Every usable table of ``layer``, or of those named in ``only``, in name order.
 
     Tables whose name starts with ``skip_prefix``, tables with no rows and
     tables that cannot be read are skipped with a warning; session-only temp
@@ -47,8 +47,11 @@ def dataset_scan(spark: SparkSession, layer: str, skip_prefix: str = "temp_") ->
     if not spark.catalog.databaseExists(layer):
         raise NoUsableTablesError(f"Layer {layer!r} does not exist.")
     entries = [t for t in spark.catalog.listTables(layer) if not t.isTemporary]
+    wanted = None if only is None else {name.lower() for name in only}
     for entry in sorted(entries, key=lambda t: t.name):
         name = entry.name
+        if wanted is not None and name.lower() not in wanted:
+            continue
         if name.startswith(skip_prefix):
             scan.warnings.append(f"Skipped {layer}.{name}: temporary table.")
             continue
