@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,10 +23,15 @@ MOST_WORDS = 1_200_000
 
 
 class _Numbered(dict):
-    """Numbers new keys in the order in which they are first asked for."""
+    """Numbers new keys in the order in which they are first asked for, and lists them in ``new``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
 
     def __missing__(self, key: str) -> int:
         self[key] = n = len(self)
+        self.new.append(key)
         return n
 
 
@@ -85,8 +89,7 @@ class WordEncoder:
     def _learn(self) -> None:
         if self.known == len(self.pieces):
             return
-        keys = islice(self.pieces, self.known, None)
-        new = [key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key for key in keys]
+        new = [key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key for key in self.pieces.new]
         plain = np.fromiter((_PLAIN.fullmatch(p) is not None for p in new), bool, len(new))
         sizes = np.zeros(len(new), np.int64)
         # Plain words are encoded in long runs, in which each starts with its only token that begins so.
@@ -106,7 +109,7 @@ class WordEncoder:
         self.begin = _room(self.begin, len(self.pieces) + 1)
         self.ids[self.used : self.used + len(flat)] = flat
         self.begin[self.known + 1 : len(self.pieces) + 1] = self.used + np.cumsum(sizes)
-        self.used, self.known = self.used + len(flat), len(self.pieces)
+        self.used, self.known, self.pieces.new = self.used + len(flat), len(self.pieces), []
 
 
 def _room(array: np.ndarray, size: int) -> np.ndarray:
