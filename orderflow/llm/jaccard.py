@@ -7,9 +7,11 @@ reach the threshold are ever formed:
 1. Equal rows are one node, found by a hash of the whole set.
 2. Columns are ordered from rare to frequent, by counts over all documents. Two
    sets that reach the threshold share a column among the first few of each, so
-   only this block of the matrix is multiplied at first. Set sizes, and how many
-   columns come before the shared one, bound the overlap and discard most pairs.
-3. The overlap of surviving pairs is accumulated over all their columns.
+   only this block of the matrix is multiplied at first, and of it only columns
+   that at least two nodes have. The products are added up for each pair. That
+   count, the set sizes and the columns left bound the overlap; most pairs fall
+   below what their sizes ask for and are discarded.
+3. For the few surviving pairs the overlap of the whole rows decides.
 
 A column shared by thousands of near copies would still give millions of entries.
 It is first multiplied with its most typical document alone. What that links is one
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
@@ -68,8 +70,11 @@ def _batch(schema: str, *columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), [c.split()[0] for c in schema.split(", ")])
 
 
-def _rare_entries(n: int, percent: int, counts):
-    """The matrix entries in each set's rarest columns: as many as any similar set must share one of."""
+def _rare_entries(n: int, percent: int, counts, shared=None):
+    """The matrix entries in each set's rarest columns: as many as any similar set must share one of.
+
+    With ``shared``, entries whose slot holds no shared column are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A coarse logarithm orders columns as well as the counts do, and sorts faster.
@@ -84,10 +89,13 @@ def _rare_entries(n: int, percent: int, counts):
                 levels = level[slot_of(own)]
                 take = len(own) - (percent * len(own) + 99) // 100 + 1
                 order = np.argsort(levels, kind="stable")[:take]
-                found[0].append(own[order].view(np.int64))
+                rare, before = own[order], np.arange(take)
+                if shared is not None:
+                    before = np.flatnonzero(shared.value[slot_of(rare)])
+                found[0].append(rare[before].view(np.int64))
                 for k, value in ((1, node), (2, len(own)), (4, int(levels.mean(dtype=float)))):
-                    found[k].append(np.full(take, value, np.int64))
-                found[3].append(np.arange(take))
+                    found[k].append(np.full(len(before), value, np.int64))
+                found[3].append(before)
             if found[0]:
                 one = [np.concatenate(x) for x in found]
                 yield _batch(ENTRY, *(pa.array(x, pa.int64() if k < 2 else pa.int32()) for k, x in enumerate(one)))
@@ -118,6 +126,21 @@ def _can_reach(percent: int, overlap: Column, a: Column, b: Column) -> Column:
     return overlap * (100 + percent) >= (a.cast("bigint") + b) * percent
 
 
+def _candidates(products: DataFrame, percent: int, weight: int = 1) -> DataFrame:
+    """Add up the products (a, b, and each one's size and place of the shared column) and keep pairs that can link.
+
+    What two sets share beyond the counted columns comes after the last of these in
+    both, and after the rare columns of at least one. ``weight`` is how many shared
+    columns each product may stand for.
+    """
+    pairs = products.groupBy("a", "b", "size_a", "size_b").agg(
+        F.count(F.lit(1)).alias("n"), F.max("before_a").alias("last_a"), F.max("before_b").alias("last_b"))
+    after_last = F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
+    after_rare = F.ceil(F.greatest("size_a", "size_b").cast("bigint") * percent / 100) - 1
+    overlap = F.col("n") * weight + F.least(after_last, after_rare)
+    return stored(pairs.filter(_can_reach(percent, overlap, F.col("size_a"), F.col("size_b"))).select("a", "b"), "pairs")
+
+
 def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold, by their full overlap."""
     spark = texts.sparkSession
@@ -148,35 +171,39 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     counts = spark.sparkContext.broadcast(total_counts(profile.filter("block is not null")))
     docs = profile.filter("block is null").select("doc_id", "n_shingles", "node")
 
-    column = Window.partitionBy("shingle")
-    entries = texts.select("text").mapInArrow(_rare_entries(n, percent, counts), ENTRY)
-    entries = entries.withColumns({
-        "least": F.min("node").over(column), "most": F.max("node").over(column),
-        "hub": F.max(F.struct("typical", "node", "size", "before")).over(column),
-    }).filter("least < most").drop("least", "most")
-    entries = stored(entries, "entries")
+    # Most columns belong to one node. They are found by partial sums, and their entries are never shuffled.
+    every = texts.select("text").mapInArrow(_rare_entries(n, percent, counts), ENTRY)
+    columns = every.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    columns = stored(columns.filter("least < most").select("shingle"), "columns")
+    shared = spark.sparkContext.broadcast(counts_of(columns, "shingle") > 0)
+    entries = texts.select("text").mapInArrow(_rare_entries(n, percent, counts, shared), ENTRY)
+    entries = stored(entries.join(columns, "shingle", "left_semi").distinct(), "entries")
 
-    def possible(size: str, before: str) -> Column:
-        rest = F.least(F.col("size") - F.col("before"), F.col(size) - F.col(before))
-        return _can_reach(percent, rest, F.col("size"), F.col(size))
+    def alike(size: str) -> Column:
+        return _can_reach(percent, F.least("size", size), F.col("size"), F.col(size))
 
-    spokes = entries.filter(F.col("node") != F.col("hub.node")).filter(possible("hub.size", "hub.before"))
-    links = _linked(texts, stored(spokes.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "pairs"), n, percent)
+    hubs = entries.groupBy("shingle").agg(F.max(F.struct("typical", "node", "size", "before")).alias("hub"))
+    spokes = entries.join(hubs, "shingle").filter(F.col("node") != F.col("hub.node")).filter(alike("hub.size"))
+    spokes = spokes.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"),
+                           F.col("before").alias("before_a"), F.col("hub.before").alias("before_b"))
+    # Two sets may share as many columns again that have another hub. Links missed here are found below.
+    links = _linked(texts, _candidates(spokes, percent, weight=2), n, percent)
 
     groups = connected_components(links)
-    labelled = entries.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = labelled.withColumns({
-        "least": F.min("component").over(column), "most": F.max("component").over(column),
-        "main": F.max_by("component", F.struct("typical", "node")).over(column),
-    }).filter("least < most").drop("least", "most")
+    labelled = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = stored(labelled, "labelled")
-    other = labelled.select(*(F.col(c).alias(f"other_{c}") for c in ("node", "size", "before", "component", "main")), "shingle")
-    apart = (F.col("component") != F.col("other_component")) & possible("other_size", "other_before")
-    once = (F.col("other_component") == F.col("other_main")) | (F.col("node") < F.col("other_node"))
-    left = labelled.filter("component <> main").alias("l")
-    across = left.join(other.alias("o"), (F.col("l.shingle") == F.col("o.shingle")) & apart & once)
-    across = stored(across.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), "pairs")
-    links = links.union(_linked(texts, across, n, percent))
+    mains = labelled.groupBy("shingle").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.struct("typical", "node", "component"))["component"].alias("main"))
+    labelled = labelled.join(mains.filter("least < most").select("shingle", "main"), "shingle")
+    other = labelled.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "before", "component")))
+    apart = (F.col("component") != F.col("other_component")) & alike("other_size")
+    once = (F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other_node"))
+    across = labelled.filter("component <> main").join(other, "shingle").filter(apart & once)
+    ends = [F.struct(*(F.col(f"{side}{c}").alias(c) for c in ("node", "size", "before"))) for side in ("", "other_")]
+    across = across.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).select(
+        *(F.col(f"{end}.{c}").alias(name) for end, side in (("x", "a"), ("y", "b"))
+          for c, name in (("node", side), ("size", f"size_{side}"), ("before", f"before_{side}"))))
+    links = links.union(_linked(texts, _candidates(across, percent), n, percent))
 
     groups = connected_components(links)
     nodes = docs.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
