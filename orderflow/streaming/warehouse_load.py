@@ -88,7 +88,9 @@ def load_batch(
         bodies = objects.select("object_path", "body").join(listed, "object_path", "left_semi")
         parsed = ingest.parse_objects(root, classify(listed), bodies)
         layout = stored(_layout(parsed.column_types, columns), "file-columns")
-        facts = _as_facts(parsed.cleaned.join(layout.filter("problem is null"), "object_path"), columns)
+        # Joined by a shuffle: with a layout for each of very many files, a broadcast would load the driver.
+        usable = layout.filter("problem is null").hint("shuffle_hash")
+        facts = _as_facts(parsed.cleaned.join(usable, "object_path"), columns)
         enriched = enrich_guarded(facts, lookups)
         if enriched.warnings:
             raise RuntimeError(f"Nothing loaded into {table}: {' '.join(enriched.warnings)}")
