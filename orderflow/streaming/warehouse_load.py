@@ -97,7 +97,7 @@ def load_batch(
         write_batch(enriched.data, table, number)
         appended = spark.table(qualified(table)).filter(F.col(BATCH_COLUMN) == number)
         write_batch(_load_log(parsed, layout, appended), log_table, number)
-        parsed.split.unpersist()
+        parsed.release()
         _warn(spark.table(qualified(log_table)).filter(F.col(BATCH_COLUMN) == number), number)
 
     return load
